@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillsync.functions.text import double_text
 
-_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+_INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+_FLOATING = r"^(DOUBLE|FLOAT)$"
 
 
 def parse_object(body: Column) -> Column:
@@ -35,10 +36,13 @@ def member_text(v: Column, path: str) -> Column:
     (``1`` gives ``1.0``), JSON null or absent as NULL, anything else as JSON."""
     m = member(v, path)
     kind = F.schema_of_variant(m)
+    raw = F.to_json(m)
     return (
-        F.when(m.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(m, "$", "string"))
-        .when(kind.rlike(_NUMERIC), double_text(F.try_variant_get(m, "$", "double")))
-        .when(kind == "BOOLEAN", F.try_variant_get(m, "$", "string"))
-        .otherwise(F.to_json(m))
+        F.when(kind == "STRING", F.try_variant_get(m, "$", "string"))
+        .when(kind.rlike(_INTEGRAL), F.concat(raw, F.lit(".0")))
+        .when(kind.startswith("DECIMAL") & raw.contains("."), F.regexp_replace(F.regexp_replace(raw, "0+$", ""), "\\.$", ".0"))
+        .when(kind.startswith("DECIMAL"), F.concat(raw, F.lit(".0")))
+        .when(kind.rlike(_FLOATING), double_text(F.try_variant_get(m, "$", "double")))
+        .when(kind == "VOID", F.lit(None).cast("string"))
+        .otherwise(raw)
     )

@@ -12,9 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Java's exponent form of a double: sign, first digit, other digits, exponent.
-_EXPONENT_FORM = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
-
 # yyyy-MM-dd HH:mm:ss with an optional fraction of one to nine digits.
 _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 
@@ -24,30 +21,30 @@ def _strip_fraction_zeros(frac: Column) -> Column:
     return F.when(trimmed == "", F.lit("0")).otherwise(trimmed)
 
 
-def double_text(c: Column) -> Column:
-    """Shortest round-trip decimal of a double in plain notation (``2.87``, ``1.0``)."""
-    s = c.cast("string")
-    sign = F.regexp_extract(s, _EXPONENT_FORM, 1)
-    digits = F.concat(F.regexp_extract(s, _EXPONENT_FORM, 2), F.regexp_extract(s, _EXPONENT_FORM, 3))
-    exp = F.regexp_extract(s, _EXPONENT_FORM, 4).cast("int")
-    # Large values: move the point right, padding with zeros.
-    width = F.greatest(exp + 1, F.length(digits))
-    padded = F.rpad(digits, width, "0")
+def _plain_from_exponent(parts: Column) -> Column:
+    """``[mantissa, exponent]`` of Java's exponent form to plain notation."""
+    mantissa, exp = parts[0], parts[1].cast("int")
+    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(mantissa, "[-.]", "")
+    padded = F.rpad(digits, F.greatest(exp + 1, F.length(digits)), "0")
     big = F.concat(
         sign,
         F.substring(padded, F.lit(1), exp + 1),
         F.lit("."),
         _strip_fraction_zeros(F.substring(padded, exp + 2, F.lit(400))),
     )
-    # Small values: leading zeros after the point.
-    small = F.concat(
-        sign,
-        F.lit("0."),
-        _strip_fraction_zeros(F.concat(F.repeat(F.lit("0"), -exp - 1), digits)),
-    )
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        s.rlike(_EXPONENT_FORM), F.when(exp >= 0, big).otherwise(small)
-    ).otherwise(s)
+    small = F.concat(sign, F.lit("0."), _strip_fraction_zeros(F.concat(F.repeat(F.lit("0"), -exp - 1), digits)))
+    return F.when(exp >= 0, big).otherwise(small)
+
+
+def double_text(c: Column) -> Column:
+    """Shortest round-trip decimal of a double in plain notation (``2.87``, ``1.0``).
+
+    Java writes values from 1e7 up and below 1e-3 in exponent form; only those
+    take the longer path, which binds the split parts once through a lambda."""
+    s = c.cast("string")
+    plain = F.transform(F.array(F.split(s, "E")), _plain_from_exponent)[0]
+    return F.when(s.contains("E") & ~s.contains("Infinity"), plain).otherwise(s)
 
 
 def timestamp_text(c: Column) -> Column:
