@@ -15,6 +15,8 @@ from tillsync.schemas import POS_STORE_TABLES
 from tillsync.sources import read_table
 from tillsync.sources.resources import source_names as decode_names
 from tillsync.sources.resources import usable_names
+from tillsync.sources.publish import publish, read_published
+from tillsync.sources.storage import new_run_dir
 
 DEFAULT_HOST = "sync-host-01"
 
@@ -102,17 +104,28 @@ def poll_requests(spark: SparkSession, folder: str, host: str = DEFAULT_HOST) ->
     return payloads.poll_requests(usable_names(source_names(spark, folder)), host)
 
 
-def publish_store_requests(spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH, host: str = DEFAULT_HOST) -> DataFrame:
+def ordered_store_requests(spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH, host: str = DEFAULT_HOST) -> DataFrame:
     """The store requests of the next batch in delivery order: ``seq`` numbers
-    each source's requests from 1 in ascending id. ``tillsync.sources.publish``
-    writes them to a sink or sends them."""
+    each source's requests from 1 in ascending id."""
     b = _store_batch(spark, folder, limit)
-    r = payloads.store_requests(b.withColumnRenamed("queue_pos", "_pos"), host)
+    r = payloads.store_requests(b, host)
     return r.join(b.select("source_id", "id", F.col("queue_pos").cast("long").alias("seq")), ["source_id", "id"]).select(
         "source_id", "seq", "id", "request"
     )
 
 
+def publish_store_requests(
+    spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH, host: str = DEFAULT_HOST,
+    sink_dir: str | None = None,
+) -> DataFrame:
+    """Deliver the next batch's store requests to a sink of JSON lines, one folder
+    per source in id order, and return what was written. Without ``sink_dir`` a
+    new folder under the shared checkpoint folder is used."""
+    sink = sink_dir or new_run_dir(spark, "published_requests")
+    publish(ordered_store_requests(spark, folder, limit, host), sink)
+    return read_published(spark, sink)
+
+
 # Oldest 500 unsent entries per source, as DuckDB states them.
 OLDEST_UNSENT_ENTRIES_SQL = """
 WITH e AS (SELECT DISTINCT ON (source_id, id) * FROM outbox),
