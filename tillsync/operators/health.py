@@ -124,12 +124,16 @@ def latency_percentiles(journal: DataFrame, accuracy: int = 10000) -> DataFrame:
     return q.select("source_id", "table_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def changed_keys_per_day(journal: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct changed rows per source and day (HyperLogLog++)."""
+def changed_keys_per_day(journal: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct changed rows per source and day.
+
+    DataSketches HLL sketches keep small sets exactly and switch to an estimate
+    (about 1% error at ``lg_config_k`` 14) only when a group grows; the sketches
+    merge, so partial aggregation happens before the shuffle."""
     e = journal.filter(F.col("created_at").isNotNull())
     key = F.concat_ws("\u0001", F.col("table_name"), F.col("key1_val"), F.coalesce(F.trim(F.col("key2_val")), F.lit("\u0002")))
     return e.groupBy("source_id", F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct(key, rsd).cast("double").alias("keys")
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_config_k)).cast("double").alias("keys")
     )
 
 

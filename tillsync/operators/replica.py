@@ -77,4 +77,4 @@ def apply_staged(replica: DataFrame, current: DataFrame, entries: DataFrame, spe
         "source_id", F.col("_id").alias("id"), "_op",
         (removes | sets).alias("applied"),
     ).withColumnRenamed("_op", "otype")
-    return kept.unionByName(fresh.select(*replica.columns)), acks
+    return kept.select(*replica.columns).unionByName(fresh.select(*replica.columns)), acks
