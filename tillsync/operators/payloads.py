@@ -44,66 +44,63 @@ def row_payloads(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _named_row_condition(entries: DataFrame, rows: DataFrame, spec: TableSpec) -> Column:
-    cond = (entries["source_id"] == rows["source_id"]) & (entries["key1_val"] == rows[spec.key_columns[0]])
-    if spec.composite:
-        cond = cond & (line_key(entries["key2_val"]) == rows[spec.key_columns[1]])
-    return cond
-
-
 def hydrate(
     entries: DataFrame,
     tables: dict[str, DataFrame],
     specs: tuple[TableSpec, ...] = POS_STORE_TABLES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Join every entry to the current row it names: ``source_id, id, row_found,
-    payload``. One left equi-join per tracked table on (source, typed keys); entries
-    naming the same row share it. Deletes and missing rows get an empty payload.
+    payload`` and the entry columns listed in ``keep``.
+
+    One chain of left equi-joins on (table name, source, typed keys), one per
+    tracked table. The single-key tables share the same join keys, so the entries
+    are shuffled once for all of them; the payload is rendered right after each
+    join so rows stay narrow. Entries naming the same row share it; deletes and
+    missing rows get an empty payload.
     """
-    e = entries.select("source_id", "id", "table_name", "otype", "key1_val", "key2_val")
-    parts = []
-    known = []
-    for spec in specs:
-        if spec.table not in tables:
-            continue
-        known.append(spec.journal_name)
+    base = ["source_id", "id", "table_name", "otype", "key1_val"]
+    extra = [c for c in keep if c not in base]
+    e = entries.select(*base, *extra, line_key(F.col("key2_val")).alias("_line"))
+    found, rendered = [], []
+    ordered = sorted((s for s in specs if s.table in tables), key=lambda s: s.composite)
+    for i, spec in enumerate(ordered):
+        p = f"_r{i}_"
         rows = tables[spec.table]
-        mine = e.filter(F.col("table_name") == spec.journal_name).alias("e")
-        r = rows.alias("r")
-        joined = mine.join(r, _named_row_condition(mine, r, spec), "left")
-        found = F.col(f"r.{spec.key_columns[0]}").isNotNull()
-        parts.append(
-            joined.select(
-                F.col("e.source_id").alias("source_id"),
-                F.col("e.id").alias("id"),
-                found.alias("row_found"),
-                F.when(found & (F.col("e.otype") != "D"), payload_of(rows, spec.exclude, prefix="r"))
-                .otherwise(empty_payload())
-                .alias("payload"),
-            )
+        r = rows.select(*[F.col(c).alias(p + c) for c in rows.columns]).withColumn(p + "table", F.lit(spec.journal_name))
+        cond = (
+            (e["table_name"] == r[p + "table"])
+            & (e["source_id"] == r[p + "source_id"])
+            & (e["key1_val"] == r[p + spec.key_columns[0]])
         )
-    others = e.filter(~F.col("table_name").isin(known) | F.col("table_name").isNull()).select(
-        "source_id", "id", F.lit(False).alias("row_found"), empty_payload().alias("payload")
-    )
-    out = others
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+        if spec.composite:
+            cond = cond & (e["_line"] == r[p + spec.key_columns[1]])
+        hit = F.col(p + spec.key_columns[0]).isNotNull()
+        pairs = []
+        for f in rows.schema.fields:
+            if f.name not in spec.exclude:
+                pairs += [F.lit(f.name.upper()), F.coalesce(value_text(F.col(p + f.name), f.dataType), F.lit(""))]
+        e = e.join(r, cond, "left").select(
+            *e.columns,
+            hit.alias(f"_found{i}"),
+            F.when(hit, F.create_map(*pairs)).alias(f"_payload{i}"),
+        )
+        found.append(F.col(f"_found{i}"))
+        rendered.append(F.col(f"_payload{i}"))
+    row_found = F.lit(False)
+    for c in found:
+        row_found = row_found | c
+    payload = F.when(F.col("otype") == "D", empty_payload()).otherwise(F.coalesce(*rendered, empty_payload()))
+    out = ["source_id", "id", *[c for c in keep if c not in ("source_id", "id")]]
+    return e.select(*out, row_found.alias("row_found"), payload.alias("payload"))
 
 
 def orphans(entries: DataFrame, tables: dict[str, DataFrame], specs=POS_STORE_TABLES) -> DataFrame:
     """Insert and update entries of tracked tables whose row no longer exists."""
-    parts = []
-    for spec in specs:
-        if spec.table not in tables:
-            continue
-        mine = entries.filter((F.col("table_name") == spec.journal_name) & F.col("otype").isin("I", "U"))
-        rows = tables[spec.table]
-        parts.append(mine.join(rows, _named_row_condition(mine, rows, spec), "left_anti"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = [s.journal_name for s in specs if s.table in tables]
+    mine = entries.filter(F.col("table_name").isin(names) & F.col("otype").isin("I", "U"))
+    gone = hydrate(mine, tables, specs).filter(~F.col("row_found")).select("source_id", "id")
+    return mine.join(gone, ["source_id", "id"], "left_semi")
 
 
 def _envelope(kind: str, host: str) -> list[Column]:
@@ -114,7 +111,7 @@ def _envelope(kind: str, host: str) -> list[Column]:
     ]
 
 
-def store_requests(entries: DataFrame, host: str) -> DataFrame:
+def store_requests(entries: DataFrame, host: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Store request per entry. ``entries`` carries the journal columns, ``pos_name``
     and ``payload``; NULL entry fields are left out of the JSON."""
     out = F.struct(
@@ -128,7 +125,7 @@ def store_requests(entries: DataFrame, host: str) -> DataFrame:
         F.col("key2_val").alias("TABLEKEY2IDVAL"),
     )
     req = F.struct(*_envelope(STORE_REQUEST, host), out.alias("SyncDataOut"), F.col("payload").alias("SyncDataOutValues"))
-    return entries.select("source_id", "id", F.to_json(req).alias("request"))
+    return entries.select("source_id", "id", *keep, F.to_json(req).alias("request"))
 
 
 def apply_requests(entries: DataFrame, host: str) -> DataFrame:

@@ -28,29 +28,33 @@ def in_apply_queue(status: Column) -> Column:
     return status.isNotNull() & (status <= 0)
 
 
-def _oldest(entries: DataFrame, limit: int) -> DataFrame:
-    """Per source the ``limit`` smallest ids, numbered by ``queue_pos``.
-
-    ``row_number() <= limit`` becomes a WindowGroupLimit: every map task keeps at
-    most ``limit`` rows per source before the shuffle, so a source with a huge
-    backlog costs no more than one with a short one.
+def _oldest(journal: DataFrame, queue: Column, limit: int) -> DataFrame:
+    """Per source the ``limit`` smallest ids of a queue, numbered by ``queue_pos``.
+
+    The queue filter runs in the scan. Copies of an entry share their id, so
+    ``dense_rank() <= limit`` counts each entry once; Spark turns it into a
+    WindowGroupLimit that keeps at most ``limit`` ids per source in every task
+    before the shuffle. Copies are dropped only from that small result, so the
+    journal itself is never shuffled, and a source with a huge backlog costs no
+    more than one with a short one.
     """
-    spark = entries.sparkSession
+    spark = journal.sparkSession
     threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if limit > threshold:
         spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(limit))
     w = Window.partitionBy("source_id").orderBy("id")
-    return entries.withColumn("queue_pos", F.row_number().over(w)).filter(F.col("queue_pos") <= limit)
+    picked = journal.filter(queue).withColumn("queue_pos", F.dense_rank().over(w)).filter(F.col("queue_pos") <= limit)
+    return entries_of(picked)
 
 
 def pending_store(journal: DataFrame, limit: int = DEFAULT_BATCH) -> DataFrame:
     """Oldest entries not yet stored on the server, per source, up to ``limit``."""
-    return _oldest(entries_of(journal).filter(in_store_queue(F.col("status"))), limit)
+    return _oldest(journal, in_store_queue(F.col("status")), limit)
 
 
 def pending_apply(journal: DataFrame, limit: int = DEFAULT_BATCH) -> DataFrame:
     """Oldest stored but unapplied entries (status 0 or below), per source."""
-    return _oldest(entries_of(journal).filter(in_apply_queue(F.col("status"))), limit)
+    return _oldest(journal, in_apply_queue(F.col("status")), limit)
 
 
 def queue_of(status: Column) -> Column:

@@ -37,14 +37,15 @@ def running_max(
     """
     rng = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
     base = df.withColumn("_val", value).withColumn("_rng", rng)
-    # What each range contributes to the ranges after it.
-    per_range = base.groupBy(*group_cols, "_rng").agg(F.max("_val").alias("_range_max"))
-    before = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select(*group_cols, "_rng", F.max("_range_max").over(before).alias("_carry"))
-    # Inside the range, a bounded window.
+    # Inside each range, a bounded window.
     upper = 0 if inclusive else -1
     inside = Window.partitionBy(*group_cols, "_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
     local = base.withColumn("_local", F.max("_val").over(inside))
+    # What each range hands to the ranges after it, read from the same windowed
+    # rows, so the input is computed and shuffled once.
+    per_range = local.groupBy(*group_cols, "_rng").agg(F.max("_val").alias("_range_max"))
+    before = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.select(*group_cols, "_rng", F.max("_range_max").over(before).alias("_carry"))
     return (
         local.join(carry, [*group_cols, "_rng"], "left")
         .withColumn(out_col, F.greatest("_local", "_carry"))

@@ -72,19 +72,18 @@ def next_store_batch(spark: SparkSession, folder: str, limit: int = queues.DEFAU
     """What the next run sends: per source the oldest ``limit`` unsent entries with
     the row each ships. Sources without a usable name give no rows; see
     ``source_names`` for the report of those."""
-    q = queues.pending_store(read_table(spark, folder, "outbox"), limit)
-    h = payloads.hydrate(q, store_tables(spark, folder))
-    names = usable_names(source_names(spark, folder))
-    return q.join(names, "source_id").join(h, ["source_id", "id"]).select(
+    b = _store_batch(spark, folder, limit)
+    return b.select(
         "source_id", "id", F.col("queue_pos").cast("int"), "pos_name", "table_name", "otype", "row_found", "payload"
     )
 
 
 def _store_batch(spark: SparkSession, folder: str, limit: int) -> DataFrame:
-    q = queues.pending_store(read_table(spark, folder, "outbox"), limit)
-    h = payloads.hydrate(q, store_tables(spark, folder))
+    """The next store batch of sources with a usable name, hydrated in one pass."""
     names = usable_names(source_names(spark, folder))
-    return q.join(names, "source_id").join(h, ["source_id", "id"])
+    q = queues.pending_store(read_table(spark, folder, "outbox"), limit).join(names, "source_id", "left_semi")
+    h = payloads.hydrate(q, store_tables(spark, folder), keep=tuple(q.columns))
+    return h.join(names, "source_id")
 
 
 def store_requests(spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH, host: str = DEFAULT_HOST) -> DataFrame:
@@ -108,10 +107,8 @@ def ordered_store_requests(spark: SparkSession, folder: str, limit: int = queues
     """The store requests of the next batch in delivery order: ``seq`` numbers
     each source's requests from 1 in ascending id."""
     b = _store_batch(spark, folder, limit)
-    r = payloads.store_requests(b, host)
-    return r.join(b.select("source_id", "id", F.col("queue_pos").cast("long").alias("seq")), ["source_id", "id"]).select(
-        "source_id", "seq", "id", "request"
-    )
+    r = payloads.store_requests(b, host, keep=("queue_pos",))
+    return r.select("source_id", F.col("queue_pos").cast("long").alias("seq"), "id", "request")
 
 
 def publish_store_requests(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsync.functions.json import is_object, member, member_text, parse_object
+from tillsync.functions.json import looks_like_object, member, member_text, parse_object
 from tillsync.functions.text import parse_strict_timestamp
 from tillsync.schemas import RESPONSES_SCHEMA
 
@@ -37,9 +37,8 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
 
 def readable_body(content_type, body):
     """Parsed body when the answer is a JSON object with a JSON content type, else NULL."""
-    v = parse_object(body)
-    ok = F.coalesce(content_type.contains(JSON_CONTENT_TYPE), F.lit(False)) & is_object(v)
-    return F.when(ok, v)
+    ok = F.coalesce(content_type.contains(JSON_CONTENT_TYPE), F.lit(False)) & looks_like_object(body)
+    return F.when(ok, parse_object(body))
 
 
 def classify_polls(polls: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     kind = (
         F.when(v.isNull(), F.lit("unreadable"))
         .when(error.isNotNull(), F.lit("error"))
-        .when(item.isNull() | (F.schema_of_variant(item) == "VOID"), F.lit("empty"))
+        .when(item.isNull() | (F.to_json(item) == "null"), F.lit("empty"))
         .otherwise(F.lit("item"))
     )
     parsed = polls.select(
