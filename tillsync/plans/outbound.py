@@ -240,3 +240,53 @@ NEXT_STORE_BATCH_SQL = (
     + _HYDRATE_FROM
     + " JOIN n ON n.source_id = e.source_id AND n.problem IS NULL"
 )
+
+_REQUEST_HEAD = "'syncServiceClientRequestType', '{kind}', 'POS_Name', n.pos_name, 'POS_HOST_Name', 'sync-host-01'"
+
+_STORE_REQUEST = (
+    "json_object(" + _REQUEST_HEAD.format(kind="storeSyncOutData")
+    + ", 'SyncDataOut', json_merge_patch('{}', json_object('ID', CAST(e.id AS VARCHAR), 'CRDATE', "
+    + _TS.format(c="e.created_at")
+    + ", 'TABLENAME', e.table_name, 'OTYPE', e.otype, 'TABLEKEY1IDNAME', e.key1_name, 'TABLEKEY1IDVAL', e.key1_val,"
+    " 'TABLEKEY2IDNAME', e.key2_name, 'TABLEKEY2IDVAL', e.key2_val)), 'SyncDataOutValues', to_json("
+    + _PAYLOAD_CASE
+    + "))"
+)
+
+_NEXT_BATCH_CTE = (
+    "WITH u AS (SELECT DISTINCT ON (source_id, id) * FROM outbox),\n"
+    "q AS (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY id) AS queue_pos FROM u WHERE status IS NULL),\n"
+    "e AS (SELECT * FROM q WHERE queue_pos <= 500),\n"
+    "n AS (" + SYNC_NAMES_SQL + ")\n"
+)
+
+# JSON store request of each entry of the next batch.
+STORE_REQUESTS_SQL = (
+    _NEXT_BATCH_CTE + f"SELECT e.source_id, e.id, CAST({_STORE_REQUEST} AS VARCHAR) AS request" + _HYDRATE_FROM
+    + " JOIN n ON n.source_id = e.source_id AND n.problem IS NULL"
+)
+
+# Store requests of the next batch in delivery order.
+PUBLISHED_REQUESTS_SQL = (
+    _NEXT_BATCH_CTE + f"SELECT e.source_id, CAST(e.queue_pos AS BIGINT) AS seq, e.id, CAST({_STORE_REQUEST} AS VARCHAR) AS request"
+    + _HYDRATE_FROM + " JOIN n ON n.source_id = e.source_id AND n.problem IS NULL"
+)
+
+# JSON apply request of each of the oldest 500 unapplied entries per source.
+APPLY_REQUESTS_SQL = (
+    "WITH u AS (SELECT DISTINCT ON (source_id, id) * FROM outbox),\n"
+    "q AS (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY id) AS queue_pos\n"
+    "      FROM u WHERE status IS NOT NULL AND status <= 0),\n"
+    "e AS (SELECT * FROM q WHERE queue_pos <= 500),\n"
+    "n AS (" + SYNC_NAMES_SQL + ")\n"
+    "SELECT e.source_id, e.id, CAST(json_object(" + _REQUEST_HEAD.format(kind="applySyncOutData")
+    + ", 'SyncDataOut', json_object('ID', CAST(e.id AS VARCHAR))) AS VARCHAR) AS request\n"
+    "FROM e JOIN n ON n.source_id = e.source_id AND n.problem IS NULL"
+)
+
+# One JSON poll request per source with a usable name.
+POLL_REQUESTS_SQL = (
+    "WITH n AS (" + SYNC_NAMES_SQL + ")\n"
+    "SELECT n.source_id, CAST(json_object(" + _REQUEST_HEAD.format(kind="getSyncIncData") + ") AS VARCHAR) AS request\n"
+    "FROM n WHERE n.problem IS NULL"
+)
