@@ -50,3 +50,49 @@ def test_merge_statements_cover_each_operation():
     assert stmts[1].startswith("DELETE FROM APP.TICKETLINES") and "s.otype = 'D'" in stmts[1]
     assert stmts[2].startswith("INSERT INTO APP.TICKETLINES") and "NOT EXISTS" in stmts[2]
     assert "t.line = s.line" in stmts[0]
+
+
+def test_sync_cycle_stores_then_applies(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tillsync.plans.cycle import sync_cycle
+    from tillsync.sources import read_table
+
+    f = folder("sf0.001")
+
+    def send(request: str):
+        # A made-up service for the test: stores and applies everything.
+        kind = json.loads(request)["syncServiceClientRequestType"]
+        state = "0" if kind == "storeSyncOutData" else "1"
+        return "application/json", json.dumps({"error": None, "resultItem": {"STATE": state, "MSG": "ok", "APPLIED_DATE": ""}})
+
+    journal = read_table(spark, f, "outbox")
+    before = outbound.next_store_batch(spark, f).select("source_id", "id")
+    out_dir = tempfile.mkdtemp(prefix="run-cycle-")
+    after = sync_cycle(spark, journal, outbound.store_tables(spark, f), read_table(spark, f, "resources"), send,
+                       out_dir, dt.datetime(2024, 4, 1), "sync-host-01", budget=500)
+    sent = after.join(before, ["source_id", "id"])
+    assert sent.count() == before.count() > 0
+    assert sent.filter((F.col("status") != 1) | (F.col("attempts") != 2)).count() == 0
+
+
+def test_tag_source_fails_for_unusable_names(spark):
+    import pytest as _pytest
+
+    from tillsync.sources.resources import source_names, tag_source
+
+    content = "id string, source_id string, name string, restype int, content binary"
+    # Made-up resource rows for the test: one good name, one empty.
+    res = spark.createDataFrame(
+        [("r1", "s1", "POS.clientSyncName", 0, bytearray(b"NORTH-1")), ("r2", "s2", "POS.clientSyncName", 0, bytearray(b""))],
+        content,
+    )
+    rows = spark.createDataFrame([("s1", 1), ("s2", 2)], "source_id string, id long")
+    names = source_names(res)
+    loose = {r["source_id"]: r["pos_name"] for r in tag_source(rows, names, strict=False).collect()}
+    assert loose == {"s1": "NORTH-1", "s2": None}
+    assert tag_source(rows.filter("source_id = 's1'"), names).first()["pos_name"] == "NORTH-1"
+    with _pytest.raises(Exception, match="no usable sync name"):
+        tag_source(rows, names).collect()

@@ -67,6 +67,8 @@ def deliver(
             for source_id, seq, id_, request in pdf[["source_id", "seq", "id", "request"]].itertuples(index=False):
                 content_type, body = send(request)
                 rows.append((source_id, phase, int(seq), int(id_), dt.datetime.now(), content_type, body))
+            if not rows:
+                continue
             yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
 
     answers = (

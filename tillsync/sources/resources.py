@@ -51,3 +51,22 @@ def usable_names(names: DataFrame) -> DataFrame:
 def unusable_names(names: DataFrame) -> DataFrame:
     """Sources no request job may send for, with the reason."""
     return names.filter(F.col("problem").isNotNull()).select("source_id", "problem")
+
+
+def tag_source(df: DataFrame, names: DataFrame, strict: bool = True) -> DataFrame:
+    """Label rows with their database's sync name (``pos_name``).
+
+    With ``strict`` a row of a source whose name is missing or unusable fails
+    the job with the reason, as a client without a name must not sync; without
+    it such rows get a NULL name. ``names`` is one row per source, so the join
+    is a lookup on a per-source table."""
+    j = df.join(names.select("source_id", "pos_name", "problem"), "source_id", "left")
+    problem = F.coalesce(F.col("problem"), F.when(F.col("pos_name").isNull(), F.lit("missing")))
+    if strict:
+        name = F.when(
+            problem.isNotNull(),
+            F.raise_error(F.concat(F.lit("no usable sync name for source "), F.col("source_id"), F.lit(": "), problem)),
+        ).otherwise(F.col("pos_name"))
+    else:
+        name = F.col("pos_name")
+    return j.withColumn("pos_name", name.cast("string")).drop("problem")
