@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.operators import replica
+from tillsync.operators.capture import compare_snapshots
 from tillsync.plans.capture import LINES
 from tillsync.sources import read_table
 from tillsync.sources.inbound import distinct_attempts
@@ -82,3 +83,32 @@ UNION ALL
 SELECT a.* FROM ticketlines a
 WHERE EXISTS (SELECT 1 FROM x WHERE x.op IN ('I', 'U') AND x.source_id = a.source_id AND x.ticket = a.ticket AND x.line = a.line)
 """
+
+
+def replica_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows where a replica brought up to date from the journal still differs from
+    the source: ``missing`` (in the source, not the replica), ``extra`` (in the
+    replica only) or ``changed`` (values differ). An empty result means the
+    journal carried every change."""
+    rows = apply_staged(spark, folder)
+    current = read_table(spark, folder, "ticketlines")
+    d = compare_snapshots(rows, current, LINES)
+    drift = F.when(F.col("otype") == "I", "missing").when(F.col("otype") == "D", "extra").otherwise("changed")
+    return d.select("source_id", "ticket", "line", drift.alias("drift"))
+
+
+# Replica rows that still differ from the source after applying the journal.
+REPLICA_DRIFT_SQL = (
+    "WITH rep AS (" + REPLICA_AFTER_APPLY_SQL + """)
+SELECT a.source_id, a.ticket, a.line, 'missing' AS drift FROM ticketlines a
+  WHERE NOT EXISTS (SELECT 1 FROM rep b WHERE b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line)
+UNION ALL
+SELECT b.source_id, b.ticket, b.line, 'extra' FROM rep b
+  WHERE NOT EXISTS (SELECT 1 FROM ticketlines a WHERE b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line)
+UNION ALL
+SELECT a.source_id, a.ticket, a.line, 'changed' FROM ticketlines a JOIN rep b
+  ON b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line
+  WHERE (a.product, a.attributesetinstance_id, a.units, a.price, a.taxid, a.attributes)
+        IS DISTINCT FROM (b.product, b.attributesetinstance_id, b.units, b.price, b.taxid, b.attributes)
+"""
+)
