@@ -12,7 +12,7 @@ from tillsync.operators import capture, retention
 from tillsync.plans.outbound import store_tables
 from tillsync.schemas import OUTBOX_COLUMNS, POS_TABLES
 from tillsync.sources import read_table
-from tillsync.sources.storage import write_version
+from tillsync.sources.storage import write_table
 
 NOW = dt.datetime(2024, 4, 1)
 LINES = next(s for s in POS_TABLES if s.table == "ticketlines")
@@ -81,12 +81,13 @@ def run_capture(
             "source_id"
         ).agg(F.max("last_id").alias("last_id"))
     out = capture.append_journal(journal, new, marks)
-    write_version(out, f"{out_dir}/outbox")
-    written = spark.read.parquet(f"{out_dir}/outbox")
-    write_version(
+    write_table(out, out_dir, "outbox")
+    written = read_table(spark, out_dir, "outbox")
+    write_table(
         capture.high_water_marks(written).select("source_id", "last_id").unionByName(marks)
         .groupBy("source_id").agg(F.max("last_id").alias("last_id")),
-        f"{out_dir}/high_water_marks",
+        out_dir,
+        "high_water_marks",
     )
     return out_dir
 

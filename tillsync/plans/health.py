@@ -12,7 +12,7 @@ from tillsync.functions.keys import entries_of
 from tillsync.operators import capture, health
 from tillsync.schemas import OUTBOX_COLUMNS
 from tillsync.sources import read_table
-from tillsync.sources.storage import write_version
+from tillsync.sources.storage import write_table
 
 AS_OF = dt.date(2024, 4, 1)
 
@@ -90,14 +90,14 @@ def run_load_outbox(spark: SparkSession, folder: str, out_dir: str) -> dict:
     bad = checked.filter(F.col("reason").isNotNull())
     good = checked.filter(F.col("reason").isNull()).drop("reason")
     clean = entries_of(good).select(*OUTBOX_COLUMNS)
-    write_version(bad, f"{out_dir}/quarantine")
-    write_version(clean, f"{out_dir}/outbox")
+    write_table(bad, out_dir, "quarantine")
+    write_table(clean, out_dir, "outbox")
     stats = (
         checked.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
         )
-        .crossJoin(spark.read.parquet(f"{out_dir}/outbox").agg(F.count(F.lit(1)).alias("clean")))
+        .crossJoin(read_table(spark, out_dir, "outbox").agg(F.count(F.lit(1)).alias("clean")))
         .first()
     )
     return {

@@ -50,6 +50,12 @@ def write_version(df: DataFrame, folder: str, partition_by=None) -> str:
     return folder
 
 
+def write_table(df: DataFrame, out_dir: str, name: str) -> str:
+    """Write ``df`` as table ``name`` of the folder ``out_dir`` (``<name>.parquet``),
+    so a job's output folder can be read back as a folder of tables."""
+    return write_version(df, os.path.join(out_dir, f"{name}.parquet"))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared folder, cutting its lineage."""
     shared_dir(df.sparkSession)
