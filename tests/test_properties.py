@@ -63,3 +63,17 @@ def test_number_rows_matches_sort(spark):
     for s in {r[0] for r in rows}:
         mine = sorted((r for r in rows if r[0] == s), key=lambda r: (r[1], r[2], r[3]))
         assert [got[(s, r[3])] for r in mine] == list(range(1, len(mine) + 1))
+
+
+def test_hot_source_spreads_over_tasks(spark):
+    """A source holding most rows is numbered and scanned in many tasks, not one."""
+    rows = [("hot", i) for i in range(20_000)] + [(f"s{i % 7}", i) for i in range(2_000)]
+    df = spark.createDataFrame(rows, "source_id string, id long")
+    numbered = number_rows(df, ["source_id"], [F.col("id")], "seq", num_partitions=8)
+    per_task = numbered.filter(F.col("source_id") == "hot").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(per_task) >= 4
+    assert max(r["count"] for r in per_task) < 20_000 / 2
+    out = running_max(df, ["source_id"], "id", F.col("id"), "m", range_width=1024)
+    hot = out.filter(F.col("source_id") == "hot")
+    assert hot.filter(F.col("m") != F.col("id")).count() == 0
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
