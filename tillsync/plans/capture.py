@@ -194,3 +194,33 @@ SELECT t.source_id, t.id AS key1_val, t.ticketid, 'APP.TICKETS' AS table_name, '
        TIMESTAMP '2024-04-01 00:00:00' AS created_at, 0 AS attempts, CAST(NULL AS INTEGER) AS status
 FROM tickets t WHERE t.ticketid > 100 AND EXISTS (SELECT 1 FROM receipts r WHERE r.source_id = t.source_id AND r.id = t.id)
 """
+
+
+def _suppressed_sql() -> str:
+    from tillsync.plans.retention import _PURGE_SET_CTE, _PURGED_ROWS_CTE
+
+    return (
+        "WITH " + _PURGE_SET_CTE + "," + _PURGED_ROWS_CTE + """,
+own AS (SELECT source_id, key1_val AS ticket, line FROM rows WHERE table_name = 'APP.TICKETLINES'),
+aft AS (SELECT * FROM ticketlines a
+        WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.source_id = a.source_id AND o.ticket = a.ticket AND o.line = a.line)),
+ch AS (
+  SELECT a.source_id, a.ticket, a.line, 'I' AS otype FROM aft a
+    WHERE NOT EXISTS (SELECT 1 FROM ticketlines_prev b WHERE b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line)
+  UNION ALL
+  SELECT a.source_id, a.ticket, a.line, 'U' FROM aft a JOIN ticketlines_prev b
+    ON b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line
+    WHERE (a.product, a.attributesetinstance_id, a.units, a.price, a.taxid, a.attributes)
+          IS DISTINCT FROM (b.product, b.attributesetinstance_id, b.units, b.price, b.taxid, b.attributes)
+  UNION ALL
+  SELECT b.source_id, b.ticket, b.line, 'D' FROM ticketlines_prev b
+    WHERE NOT EXISTS (SELECT 1 FROM aft a WHERE b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line)
+      AND NOT EXISTS (SELECT 1 FROM own o WHERE o.source_id = b.source_id AND o.ticket = b.ticket AND o.line = b.line))
+"""
+        + _ENTRY_SELECT
+        + " FROM ch"
+    )
+
+
+# Captured ticket-line changes without the echoes of retention's own deletes.
+SUPPRESSED_CHANGES_SQL = _suppressed_sql()
