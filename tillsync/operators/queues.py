@@ -36,7 +36,9 @@ def _oldest(journal: DataFrame, queue: Column, limit: int) -> DataFrame:
     WindowGroupLimit that keeps at most ``limit`` ids per source in every task
     before the shuffle. Copies are dropped only from that small result, so the
     journal itself is never shuffled, and a source with a huge backlog costs no
-    more than one with a short one.
+    more than one with a short one. Spark applies the per-task limit up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows; a larger ``limit``
+    raises that setting for the session.
     """
     spark = journal.sparkSession
     threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
