@@ -29,3 +29,12 @@ def entries_of(journal: DataFrame, keys=("source_id", "id")) -> DataFrame:
     even a very large group of copies is reduced map-side.
     """
     return journal.dropDuplicates(list(keys))
+
+
+def per_source(table: DataFrame) -> DataFrame:
+    """Broadcast a table with one row per source (or per source and phase).
+
+    Its size is bounded by the number of store databases, not by the data.
+    Joined on ``source_id`` alone as a shuffle join it would send every row of
+    the largest store to a single task; broadcast, each task joins locally."""
+    return F.broadcast(table)

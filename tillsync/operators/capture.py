@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsync.functions.keys import entries_of, line_key
+from tillsync.functions.keys import entries_of, line_key, per_source
 from tillsync.functions.text import ntz
 from tillsync.operators.sequence import number_rows
 from tillsync.schemas import OUTBOX_COLUMNS, TableSpec
@@ -107,7 +107,7 @@ def entry_order() -> list[Column]:
 def number_entries(new: DataFrame, marks: DataFrame) -> DataFrame:
     """Give new entries ids after their source's high-water mark (0 if none)."""
     seq = number_rows(new, ["source_id"], entry_order(), "_seq")
-    return seq.join(marks.select("source_id", "last_id"), "source_id", "left").withColumn(
+    return seq.join(per_source(marks.select("source_id", "last_id")), "source_id", "left").withColumn(
         "id", (F.coalesce(F.col("last_id"), F.lit(0)) + F.col("_seq")).cast("long")
     ).drop("_seq", "last_id")
 

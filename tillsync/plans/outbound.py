@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsync.functions.keys import entries_of
+from tillsync.functions.keys import entries_of, per_source
 from tillsync.operators import payloads, queues
 from tillsync.schemas import POS_STORE_TABLES
 from tillsync.sources import read_table
@@ -80,7 +80,7 @@ def next_store_batch(spark: SparkSession, folder: str, limit: int = queues.DEFAU
 
 def _store_batch(spark: SparkSession, folder: str, limit: int) -> DataFrame:
     """The next store batch of sources with a usable name, hydrated in one pass."""
-    names = usable_names(source_names(spark, folder))
+    names = per_source(usable_names(source_names(spark, folder)))
     q = queues.pending_store(read_table(spark, folder, "outbox"), limit).join(names, "source_id", "left_semi")
     h = payloads.hydrate(q, store_tables(spark, folder), keep=tuple(q.columns))
     return h.join(names, "source_id")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsync.functions.keys import per_source
+
 SYNC_NAME_RESOURCE = "POS.clientSyncName"
 
 
@@ -60,7 +62,7 @@ def tag_source(df: DataFrame, names: DataFrame, strict: bool = True) -> DataFram
     the job with the reason, as a client without a name must not sync; without
     it such rows get a NULL name. ``names`` is one row per source, so the join
     is a lookup on a per-source table."""
-    j = df.join(names.select("source_id", "pos_name", "problem"), "source_id", "left")
+    j = df.join(per_source(names.select("source_id", "pos_name", "problem")), "source_id", "left")
     problem = F.coalesce(F.col("problem"), F.when(F.col("pos_name").isNull(), F.lit("missing")))
     if strict:
         name = F.when(
