@@ -96,3 +96,18 @@ def test_tag_source_fails_for_unusable_names(spark):
     assert tag_source(rows.filter("source_id = 's1'"), names).first()["pos_name"] == "NORTH-1"
     with _pytest.raises(Exception, match="no usable sync name"):
         tag_source(rows, names).collect()
+
+
+def test_deliver_logs_a_raising_send_as_a_failed_attempt(spark):
+    from tillsync.operators import acks
+
+    requests = outbound.ordered_store_requests(spark, folder("sf0.001")).limit(5)
+
+    def send(request: str):
+        # A made-up outage for the test.
+        raise ConnectionError("refused")
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-deliver-"), "responses")
+    answers = deliver(requests, send, out)
+    outcomes = acks.classify_acks(acks.parse_acks(answers)).collect()
+    assert len(outcomes) == 5 and all(o["outcome"] == "transport" for o in outcomes)

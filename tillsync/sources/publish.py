@@ -57,7 +57,9 @@ def deliver(
     and return that log as written.
 
     ``send`` runs on the executors, one source after another within a task;
-    Arrow batches carry the requests in and the answers out.
+    Arrow batches carry the requests in and the answers out. A ``send`` that
+    raises is logged as an unreadable answer, which the acknowledgement rules
+    count as a failed attempt.
     """
     out_schema = T.StructType([f for f in RESPONSES_SCHEMA.fields])
 
@@ -65,7 +67,12 @@ def deliver(
         for pdf in batches:
             rows = []
             for source_id, seq, id_, request in pdf[["source_id", "seq", "id", "request"]].itertuples(index=False):
-                content_type, body = send(request)
+                try:
+                    content_type, body = send(request)
+                except Exception as exc:
+                    # No answer: logged as a transport failure, as a broken
+                    # connection is, rather than failing and resending the task.
+                    content_type, body = None, f"{type(exc).__name__}: {exc}"[:1024]
                 rows.append((source_id, phase, int(seq), int(id_), dt.datetime.now(), content_type, body))
             if not rows:
                 continue
