@@ -17,6 +17,7 @@ from tillsync.schemas import RESPONSES_SCHEMA
 
 JSON_CONTENT_TYPE = "application/json"
 
+# Columns of a classified poll answer.
 INBOUND_COLUMNS = [
     "source_id",
     "attempt_no",
