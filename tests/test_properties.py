@@ -77,3 +77,14 @@ def test_hot_source_spreads_over_tasks(spark):
     hot = out.filter(F.col("source_id") == "hot")
     assert hot.filter(F.col("m") != F.col("id")).count() == 0
     assert hot.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_numbering_is_the_same_when_recomputed(spark):
+    """Ids must not depend on how the input happens to be partitioned, so a
+    retried task or a rerun gives every entry the same number."""
+    rows = [(f"s{i % 3}", f"k{(i * 7919) % 1000:04d}", i % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "source_id string, key string, line int").dropDuplicates()
+    order = [F.col("key"), F.col("line")]
+    a = number_rows(df.repartition(3), ["source_id"], order, "seq", num_partitions=5)
+    b = number_rows(df.repartition(11, "key"), ["source_id"], order, "seq", num_partitions=9)
+    assert sorted(a.collect()) == sorted(b.collect())
