@@ -111,3 +111,45 @@ def test_deliver_logs_a_raising_send_as_a_failed_attempt(spark):
     answers = deliver(requests, send, out)
     outcomes = acks.classify_acks(acks.parse_acks(answers)).collect()
     assert len(outcomes) == 5 and all(o["outcome"] == "transport" for o in outcomes)
+
+
+def test_sync_cycle_polls_until_empty(spark):
+    import datetime as dt
+
+    from tillsync.plans.cycle import sync_cycle
+    from tillsync.sources import read_table
+
+    f = folder("sf0.001")
+    server_dir = tempfile.mkdtemp(prefix="run-server-")
+
+    def send(request: str):
+        # A made-up service for the test: two new products per source, then
+        # nothing. It counts polls in files, as senders run in worker processes.
+        import uuid
+
+        body = json.loads(request)
+        kind, who = body["syncServiceClientRequestType"], body["POS_Name"]
+        if kind == "getSyncIncData":
+            seen = os.path.join(server_dir, who.strip() or "blank")
+            os.makedirs(seen, exist_ok=True)
+            n = len(os.listdir(seen))
+            open(os.path.join(seen, uuid.uuid4().hex), "w").close()
+            if n < 2:
+                item = {"CHID": f"{who}-{n}", "TABLENAME": "APP.PRODUCTS", "KEYNAME": "ID", "KEYVAL": f"new-{n}",
+                        "CRDATE": "2024-03-31 10:00:00", "VALUES": {"NAME": f"item {n}", "PRICESELL": "1.50"}}
+                return "application/json", json.dumps({"error": None, "item": item})
+            return "application/json", json.dumps({"error": None, "item": None})
+        state = "0" if kind == "storeSyncOutData" else "1"
+        return "application/json", json.dumps({"error": None, "resultItem": {"STATE": state, "MSG": "ok"}})
+
+    out_dir = tempfile.mkdtemp(prefix="run-cycle-")
+    sync_cycle(spark, read_table(spark, f, "outbox"), outbound.store_tables(spark, f), read_table(spark, f, "resources"),
+               send, out_dir, dt.datetime(2024, 4, 1), "sync-host-01", budget=20,
+               inbox_df=read_table(spark, f, "inbox"), products=read_table(spark, f, "products"))
+    named = outbound.source_names(spark, f).filter("problem IS NULL").count()
+    polls = spark.read.parquet(os.path.join(out_dir, "poll_responses"))
+    assert polls.count() == 3 * named
+    products = read_table(spark, out_dir, "products")
+    assert products.filter("id IN ('new-0', 'new-1') AND pricesell = 1.5").count() == 2 * named
+    marked = read_table(spark, out_dir, "inbox").filter("msg = 'Data applied.'")
+    assert marked.count() == 2 * named

@@ -1,7 +1,7 @@
-"""A live sync cycle: send the store and apply phases through a caller's function.
+"""A live sync cycle: poll, store and apply through a caller's send function.
 
-Store, then apply, each phase with its own budget; apply sees what store just
-wrote. Requests go out in id order per source through ``send`` on the
+Poll, then store, then apply, each phase with its own budget; each runs even if
+the one before gave up, and apply sees what store just wrote. Requests go out in id order per source through ``send`` on the
 executors (``sources.publish.deliver``); the answers are written once, then
 classified, cut at the budget or at too many failures in a row, and applied to
 the journal. Each phase's journal is written as a new version before the next
@@ -17,10 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsync.operators import acks, payloads, queues
+from tillsync.operators import acks, inbox, payloads, queues
+from tillsync.plans.acks import inbox_run
+from tillsync.sources.inbound import read_inbound
 from tillsync.sources.publish import deliver
 from tillsync.sources.resources import source_names, usable_names
-from tillsync.sources.storage import write_version
+from tillsync.sources.storage import write_table, write_version
+from tillsync.schemas import RESPONSES_SCHEMA
 
 
 def _phase(journal: DataFrame, outcomes: DataFrame, budget: int, max_failures: int, now: dt.datetime) -> DataFrame:
@@ -28,6 +31,34 @@ def _phase(journal: DataFrame, outcomes: DataFrame, budget: int, max_failures: i
     return acks.update_journal(journal, kept, now)
 
 
+def poll_phase(
+    spark: SparkSession, names: DataFrame, send: Callable[[str], tuple[str, str]], out_dir: str, host: str,
+    budget: int = acks.DEFAULT_BUDGET, max_failures: int = acks.DEFAULT_MAX_FAILURES,
+) -> DataFrame:
+    """Poll every source for inbound changes until it answers empty, fails
+    ``max_failures`` times in a row or uses up its budget.
+
+    The server hands out one change per poll, so polling goes in rounds: each
+    round sends one poll for every source still active, all sources in
+    parallel, and writes the answers; the sources that go on are those the poll
+    cut-off has not stopped yet. Returns the poll log of all rounds."""
+    polls = payloads.poll_requests(names, host)
+    root = os.path.join(out_dir, "poll_responses")
+    active = polls
+    for round_no in range(1, budget + 1):
+        requests = active.select(
+            "source_id", F.lit(round_no).cast("long").alias("seq"), F.lit(None).cast("long").alias("id"), "request"
+        )
+        deliver(requests, send, os.path.join(root, f"round={round_no:05d}"), "poll")
+        log = spark.read.schema(RESPONSES_SCHEMA).parquet(os.path.join(root, "round=*"))
+        cuts = inbox.cut_polls(read_inbound(log), budget, max_failures)
+        going = cuts.filter((F.col("reason") == "input") & (F.col("total") < budget)).select("source_id")
+        active = polls.join(going, "source_id", "left_semi")
+        if active.isEmpty():
+            break
+    return spark.read.schema(RESPONSES_SCHEMA).parquet(os.path.join(root, "round=*"))
+
+
 def sync_cycle(
     spark: SparkSession,
     journal: DataFrame,
@@ -39,9 +70,17 @@ def sync_cycle(
     host: str,
     budget: int = acks.DEFAULT_BUDGET,
     max_failures: int = acks.DEFAULT_MAX_FAILURES,
+    inbox_df: DataFrame | None = None,
+    products: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one store phase and one apply phase; returns the journal after both."""
+    """Run the poll phase (when an inbox and products are given), then one store
+    phase and one apply phase; returns the journal after both. The new inbox,
+    products and inbound receipts are written under ``out_dir``."""
     names = usable_names(source_names(resources))
+    if inbox_df is not None and products is not None:
+        polled = poll_phase(spark, names, send, out_dir, host, budget, max_failures)
+        for name, df in inbox_run(read_inbound(polled), inbox_df, products, now, budget, max_failures).items():
+            write_table(df, out_dir, name)
     store = queues.pending_store(journal, budget).join(names, "source_id", "left_semi")
     hydrated = payloads.hydrate(store, tables, keep=tuple(store.columns)).join(names, "source_id")
     requests = payloads.store_requests(hydrated, host, keep=("queue_pos",)).withColumnRenamed("queue_pos", "seq")

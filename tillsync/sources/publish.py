@@ -73,10 +73,12 @@ def deliver(
                     # No answer: logged as a transport failure, as a broken
                     # connection is, rather than failing and resending the task.
                     content_type, body = None, f"{type(exc).__name__}: {exc}"[:1024]
-                rows.append((source_id, phase, int(seq), int(id_), dt.datetime.now(), content_type, body))
+                entry = None if pd.isna(id_) else int(id_)
+                rows.append((source_id, phase, int(seq), entry, dt.datetime.now(), content_type, body))
             if not rows:
                 continue
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+            out = pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+            yield out.astype({"attempt_no": "int64", "id": "Int64"})
 
     answers = (
         requests.repartition("source_id")
