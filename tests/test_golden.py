@@ -202,3 +202,16 @@ def test_text_forms(spark):
     assert [r[0] for r in d.select(double_text(F.col("x"))).collect()] == ["2.87", "1.0", "-3.5", "12345678.5", "0.0001", None]
     t = spark.createDataFrame([(TS(2024, 1, 1, 16, 24, 7, 778000),), (TS(2024, 1, 1, 16, 24, 7),)], T.StructType([T.StructField("t", T.TimestampNTZType())]))
     assert [r[0] for r in t.select(timestamp_text(F.col("t"))).collect()] == ["2024-01-01 16:24:07.778", "2024-01-01 16:24:07.0"]
+
+
+def test_suppress_echo_drops_the_sync_login_case_blind(spark):
+    # Made-up logins for the test; the sync login appears in mixed case.
+    ch = spark.createDataFrame(
+        [("s1", "t1", 0, "U", "SYNCUSER"), ("s1", "t1", 1, "U", "SyncUser"), ("s1", "t2", 0, "I", "cashier"), ("s1", "t3", 0, "D", None)],
+        "source_id string, ticket string, line int, otype string, actor string",
+    )
+    kept = {(r["ticket"], r["line"]) for r in capture.suppress_echo(ch, "actor", "syncuser").collect()}
+    assert kept == {("t2", 0), ("t3", 0)}
+    own = spark.createDataFrame([("s1", "t1", 0)], "source_id string, ticket string, line int")
+    left = {(r["ticket"], r["line"], r["otype"]) for r in capture.drop_own_writes(ch, own, ["source_id", "ticket", "line"], "U").collect()}
+    assert ("t1", 0, "U") not in left and ("t1", 1, "U") in left
