@@ -38,7 +38,8 @@ def _responses(spark, bodies, phase):
     return spark.createDataFrame(rows, RESPONSES_SCHEMA)
 
 
-# Answers as the service sends them, one per rule of the acknowledgement table.
+# Answers made up for the test, one per rule of the acknowledgement table,
+# including deliberately broken ones (HTML, empty, truncated JSON).
 ANSWERS = [
     ("text/html", "<html>502</html>"),
     ("application/json", ""),
