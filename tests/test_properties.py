@@ -44,14 +44,18 @@ def test_running_max_matches_loop(spark):
         ids = rng.sample(range(1, 5000), 300 if s == 0 else 40)
         rows += [(f"s{s}", i, rng.choice([None, rng.randint(0, 10_000)])) for i in ids]
     df = spark.createDataFrame(rows, "source_id string, id long, v long")
-    out = running_max(df, ["source_id"], "id", F.col("v"), "m", inclusive=False, range_width=64)
-    got = {(r["source_id"], r["id"]): r["m"] for r in out.collect()}
-    for s in {r[0] for r in rows}:
-        best = None
-        for _, i, v in sorted(r for r in rows if r[0] == s):
-            assert got[(s, i)] == best
-            if v is not None:
-                best = v if best is None else max(best, v)
+    for out in (
+        running_max(df, ["source_id"], "id", F.col("v"), "m", inclusive=False, range_width=64),
+        running_max(df, ["source_id"], "id", F.col("v"), "m", inclusive=False, adaptive=True),
+    ):
+        got = {(r["source_id"], r["id"]): r["m"] for r in out.collect()}
+        assert set(out.columns) == {"source_id", "id", "v", "m"}
+        for s in {r[0] for r in rows}:
+            best = None
+            for _, i, v in sorted(r for r in rows if r[0] == s):
+                assert got[(s, i)] == best
+                if v is not None:
+                    best = v if best is None else max(best, v)
 
 
 def test_number_rows_matches_sort(spark):

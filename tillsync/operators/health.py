@@ -69,7 +69,7 @@ def duplicate_rows(journal: DataFrame) -> DataFrame:
 def id_gaps(journal: DataFrame) -> DataFrame:
     """Runs of missing ids between present ones, per source."""
     ids = journal.select("source_id", "id").distinct()
-    prev = running_max(ids, ["source_id"], "id", F.col("id"), "after", inclusive=False)
+    prev = running_max(ids, ["source_id"], "id", F.col("id"), "after", inclusive=False, adaptive=True)
     return prev.filter(F.col("id") - F.col("after") > 1).select(
         "source_id", "after", F.col("id").alias("before"), (F.col("id") - F.col("after") - 1).alias("missing")
     )
@@ -78,7 +78,7 @@ def id_gaps(journal: DataFrame) -> DataFrame:
 def clock_skew(journal: DataFrame) -> DataFrame:
     """Entries stamped earlier than some entry written before them."""
     e = entries_of(journal).select("source_id", "id", "created_at")
-    m = running_max(e, ["source_id"], "id", F.col("created_at"), "prior_max", inclusive=False)
+    m = running_max(e, ["source_id"], "id", F.col("created_at"), "prior_max", inclusive=False, adaptive=True)
     return m.filter(F.col("created_at") < F.col("prior_max")).select(
         "source_id", "id", "created_at", "prior_max",
         (F.unix_micros(F.col("prior_max").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp")))

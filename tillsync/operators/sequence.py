@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillsync.functions.keys import per_source
 from tillsync.sources.storage import cut_lineage
 
 # Rows of one group handled by one window partition at most (ids are unique per
@@ -28,15 +29,26 @@ def running_max(
     out_col: str,
     inclusive: bool = True,
     range_width: int = DEFAULT_RANGE_WIDTH,
+    adaptive: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value`` over the rows of the same group whose
     integer ``order_col`` is smaller (or equal, when ``inclusive``); NULLs ignored.
 
     ``order_col`` must be unique within a group. Work is split into ranges of
-    ``range_width`` consecutive order values.
+    ``range_width`` consecutive order values. With ``adaptive`` each group gets
+    its own width, about the square root of its span (at least 1,024), from a
+    small per-group table: then both the windows inside ranges and the window
+    over a group's ranges hold about that many rows, whatever the group's size.
     """
-    rng = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
-    base = df.withColumn("_val", value).withColumn("_rng", rng)
+    base = df.withColumn("_val", value)
+    if adaptive:
+        span = base.groupBy(*group_cols).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+        width = F.greatest(F.lit(1024), F.ceil(F.sqrt(F.col("_hi") - F.col("_lo") + 1))).cast("long")
+        base = base.join(per_source(span.select(*group_cols, "_lo", width.alias("_w"))), group_cols)
+        rng = F.floor((F.col(order_col) - F.col("_lo")) / F.col("_w")).cast("long")
+    else:
+        rng = F.floor(F.col(order_col) / F.lit(range_width)).cast("long")
+    base = base.withColumn("_rng", rng)
     # Inside each range, a bounded window.
     upper = 0 if inclusive else -1
     inside = Window.partitionBy(*group_cols, "_rng").orderBy(order_col).rowsBetween(Window.unboundedPreceding, upper)
@@ -46,11 +58,12 @@ def running_max(
     per_range = local.groupBy(*group_cols, "_rng").agg(F.max("_val").alias("_range_max"))
     before = Window.partitionBy(*group_cols).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select(*group_cols, "_rng", F.max("_range_max").over(before).alias("_carry"))
-    return (
+    out = (
         local.join(carry, [*group_cols, "_rng"], "left")
         .withColumn(out_col, F.greatest("_local", "_carry"))
         .drop("_val", "_rng", "_local", "_carry")
     )
+    return out.drop("_lo", "_w") if adaptive else out
 
 
 def number_rows(
