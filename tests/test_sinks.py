@@ -153,3 +153,14 @@ def test_sync_cycle_polls_until_empty(spark):
     assert products.filter("id IN ('new-0', 'new-1') AND pricesell = 1.5").count() == 2 * named
     marked = read_table(spark, out_dir, "inbox").filter("msg = 'Data applied.'")
     assert marked.count() == 2 * named
+
+
+def test_latest_change_per_key_is_staged(spark):
+    from tillsync.sources.jdbc import latest_per_key
+
+    ch = spark.createDataFrame(
+        [("t1", 0, "U", 5, 1.0), ("t1", 0, "D", 9, None), ("t1", 1, "I", 3, 2.0), ("t1", 1, "U", 4, 2.5)],
+        "ticket string, line int, otype string, id long, units double",
+    )
+    got = {(r["ticket"], r["line"]): (r["otype"], r["units"]) for r in latest_per_key(ch, ["ticket", "line"], "id").collect()}
+    assert got == {("t1", 0): ("D", None), ("t1", 1): ("U", 2.5)}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsync.schemas import TableSpec
 
@@ -76,6 +77,15 @@ def merge_statements(spec: TableSpec, target: str, staging: str, columns: list[s
     return [update, delete, insert]
 
 
+def latest_per_key(changes: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """One change per key: the one with the largest ``order_col`` (a journal id).
+    ``max_by`` aggregates partially before the shuffle, so a key changed very
+    often is no hot spot."""
+    rest = [c for c in changes.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*rest), order_col).alias("_c"))
+    return latest.select(*keys, *[F.col(f"_c.{c}").alias(c) for c in rest]).select(*changes.columns)
+
+
 def write_jdbc(
     changes: DataFrame,
     url: str,
@@ -85,14 +95,19 @@ def write_jdbc(
     staging: str | None = None,
     properties: dict | None = None,
     op_col: str = "otype",
+    order_col: str = "id",
 ) -> list[str]:
     """Write keyed updates, deletes and inserts back into a database.
 
-    ``changes`` holds the target's columns plus ``op_col``. The last change per key
-    wins, so a replayed batch leaves the same rows. Returns the statements run."""
+    ``changes`` holds the target's columns, ``op_col`` and ``order_col``. The
+    latest change per key (largest ``order_col``) is staged, so each key gets one
+    statement's worth of change and a replayed batch leaves the same rows.
+    Returns the statements run."""
     staging = staging or f"{target}_STAGE"
-    changes.write.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
-    statements = merge_statements(spec, target, staging, [c for c in changes.columns if c != op_col], op_col)
+    keys = list(spec.key_columns)
+    staged = latest_per_key(changes, keys, order_col).drop(order_col) if order_col in changes.columns else changes
+    staged.write.jdbc(url, staging, mode="overwrite", properties=dict(properties or {}))
+    statements = merge_statements(spec, target, staging, [c for c in staged.columns if c != op_col], op_col)
     for s in statements:
         execute(s)
     return statements
