@@ -46,8 +46,8 @@ def test_deliver_sends_in_id_order_and_keeps_answers(spark):
 def test_merge_statements_cover_each_operation():
     spec = next(s for s in POS_TABLES if s.table == "ticketlines")
     stmts = merge_statements(spec, "APP.TICKETLINES", "APP.TL_STAGE", ["ticket", "line", "units"])
-    assert stmts[0].startswith("UPDATE APP.TICKETLINES") and "s.otype = 'U'" in stmts[0]
-    assert stmts[1].startswith("DELETE FROM APP.TICKETLINES") and "s.otype = 'D'" in stmts[1]
+    assert stmts[0].startswith("UPDATE APP.TICKETLINES") and "s.otype IN ('I', 'U')" in stmts[0]
+    assert stmts[1].startswith("DELETE FROM APP.TICKETLINES AS t") and "s.otype = 'D'" in stmts[1]
     assert stmts[2].startswith("INSERT INTO APP.TICKETLINES") and "NOT EXISTS" in stmts[2]
     assert "t.line = s.line" in stmts[0]
 
@@ -164,3 +164,17 @@ def test_latest_change_per_key_is_staged(spark):
     )
     got = {(r["ticket"], r["line"]): (r["otype"], r["units"]) for r in latest_per_key(ch, ["ticket", "line"], "id").collect()}
     assert got == {("t1", 0): ("D", None), ("t1", 1): ("U", 2.5)}
+
+
+def test_merge_statements_upsert_and_delete_when_run():
+    import duckdb
+
+    spec = next(s for s in POS_TABLES if s.table == "ticketlines")
+    con = duckdb.connect()
+    con.execute("CREATE TABLE tl (ticket VARCHAR, line INTEGER, units DOUBLE)")
+    con.execute("INSERT INTO tl VALUES ('t1', 0, 1.0), ('t1', 1, 2.0), ('t2', 0, 3.0)")
+    con.execute("CREATE TABLE st (ticket VARCHAR, line INTEGER, units DOUBLE, otype VARCHAR)")
+    con.execute("INSERT INTO st VALUES ('t1', 0, 9.0, 'U'), ('t1', 1, NULL, 'D'), ('t3', 0, 4.0, 'I'), ('t2', 0, 5.0, 'I')")
+    for statement in merge_statements(spec, "tl", "st", ["ticket", "line", "units"]):
+        con.execute(statement)
+    assert sorted(con.execute("SELECT * FROM tl").fetchall()) == [("t1", 0, 9.0), ("t2", 0, 5.0), ("t3", 0, 4.0)]

@@ -59,20 +59,21 @@ def read_snapshot(
 
 
 def merge_statements(spec: TableSpec, target: str, staging: str, columns: list[str], op_col: str = "otype") -> list[str]:
-    """Set-based statements applying a staging table to ``target``: update rows
-    whose key is staged as ``U``, delete those staged as ``D``, insert those staged
-    as ``I`` that do not exist yet. Staged text is cast back to ``VARCHAR`` so
-    databases that store staged strings as CLOBs can compare it."""
+    """Set-based statements applying a staging table to ``target`` as upserts:
+    keys staged as ``I`` or ``U`` update the row when it exists and insert it when
+    it does not; keys staged as ``D`` are deleted. Staged text is cast back to
+    ``VARCHAR`` so databases that store staged strings as CLOBs can compare it."""
     keys = list(spec.key_columns)
     match = " AND ".join(f"t.{k} = CAST(s.{k} AS VARCHAR(256))" if i == 0 else f"t.{k} = s.{k}" for i, k in enumerate(keys))
     values = [c for c in columns if c not in keys]
-    sets = ", ".join(f"{c} = (SELECT s.{c} FROM {staging} s WHERE s.{op_col} = 'U' AND {match})" for c in values)
-    update = f"UPDATE {target} t SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{op_col} = 'U' AND {match})"
-    delete = f"DELETE FROM {target} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{op_col} = 'D' AND {match})"
+    upsert = f"s.{op_col} IN ('I', 'U')"
+    sets = ", ".join(f"{c} = (SELECT s.{c} FROM {staging} s WHERE {upsert} AND {match})" for c in values)
+    update = f"UPDATE {target} AS t SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {upsert} AND {match})"
+    delete = f"DELETE FROM {target} AS t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE s.{op_col} = 'D' AND {match})"
     cols = ", ".join(columns)
     insert = (
         f"INSERT INTO {target} ({cols}) SELECT {', '.join('s.' + c for c in columns)} FROM {staging} s "
-        f"WHERE s.{op_col} = 'I' AND NOT EXISTS (SELECT 1 FROM {target} t WHERE {match})"
+        f"WHERE {upsert} AND NOT EXISTS (SELECT 1 FROM {target} t WHERE {match})"
     )
     return [update, delete, insert]
 
