@@ -1,11 +1,11 @@
 """A live sync cycle: poll, store and apply through a caller's send function.
 
 Poll, then store, then apply, each phase with its own budget; each runs even if
-the one before gave up, and apply sees what store just wrote. Requests go out in id order per source through ``send`` on the
-executors (``sources.publish.deliver``); the answers are written once, then
-classified, cut at the budget or at too many failures in a row, and applied to
-the journal. Each phase's journal is written as a new version before the next
-phase reads it.
+the one before gave up, and apply sees what store just wrote. Requests go out in
+id order per source through ``send`` on the executors (``sources.publish.deliver``);
+the answers are written once, then classified, cut at the budget or at too many
+failures in a row, and applied to the journal. Each phase's journal is written
+as a new version before the next phase reads it.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tillsync.operators import acks, inbox, payloads, queues
 from tillsync.plans.acks import inbox_run
+from tillsync.schemas import RESPONSES_SCHEMA
 from tillsync.sources.inbound import read_inbound
 from tillsync.sources.publish import deliver
 from tillsync.sources.resources import source_names, usable_names
 from tillsync.sources.storage import write_table, write_version
-from tillsync.schemas import RESPONSES_SCHEMA
 
 
 def _phase(journal: DataFrame, outcomes: DataFrame, budget: int, max_failures: int, now: dt.datetime) -> DataFrame:
