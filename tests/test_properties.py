@@ -92,3 +92,17 @@ def test_numbering_is_the_same_when_recomputed(spark):
     a = number_rows(df.repartition(3), ["source_id"], order, "seq", num_partitions=5)
     b = number_rows(df.repartition(11, "key"), ["source_id"], order, "seq", num_partitions=9)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_double_text_reads_back_exactly(spark):
+    from tillsync.functions.text import double_text
+
+    rng = random.Random(5)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(-7, 13) for _ in range(400)]
+    money = [round(rng.uniform(-500, 5000), 2) for _ in range(200)]
+    df = spark.createDataFrame([(v,) for v in values + money], "x double")
+    got = [(r["x"], r["t"]) for r in df.select("x", double_text(F.col("x")).alias("t")).collect()]
+    for x, t in got:
+        assert float(t) == x and "E" not in t and "e" not in t and "." in t, (x, t)
+    for x, t in got[len(values):]:
+        assert t == repr(x), (x, t)
