@@ -18,9 +18,11 @@ PIECE_BYTES = 2 << 20
 
 
 def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
-    """(start, length) of consecutive row ranges of at most ``limit`` bytes of text;
-    a longer text forms a range of its own."""
-    sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    """(start, length) of consecutive row ranges of at most ``limit`` bytes of text, a
+    list item counting as four; a longer text or list forms a range of its own."""
+    listed = pa.types.is_list(column.type)
+    sizes = pc.fill_null(pc.list_value_length(column) if listed else pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    sizes = sizes * 4 if listed else sizes
     start = total = 0
     for i, size in enumerate(sizes):
         if i > start and total + size > limit:
@@ -36,7 +38,6 @@ def add_columns(
     input_col: str,
     fields: list[StructField],
     make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-    by_bytes: bool = True,
 ) -> DataFrame:
     """Append ``fields`` computed from ``input_col``; columns of the same names are replaced.
 
@@ -52,12 +53,10 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            spans = pieces(batch.column(len(kept))) if by_bytes else [(0, batch.num_rows)]
-            for start, length in spans:
+            for start, length in pieces(batch.column(len(kept))):
                 part = batch.slice(start, length)
-                if part.num_rows:
-                    out = apply(part.column(len(kept)))
-                    yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *out], names=schema.names)
+                out = apply(part.column(len(kept)))
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *out], names=schema.names)
 
     return carried.mapInArrow(run, schema)
 

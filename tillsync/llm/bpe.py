@@ -26,7 +26,8 @@ WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-STORED_WORDS = 1 << 19
+#: Words whose ids a task keeps at hand, about.
+STORED_WORDS = 1 << 18
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -162,4 +163,4 @@ def encode(df: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col:
 def decode(df: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add ``text_col``, the text that the ids stand for, special tokens included."""
     shared = df.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
-    return add_columns(df, ids_col, [StructField(text_col, StringType())], lambda: decoder(shared.value), by_bytes=False)
+    return add_columns(df, ids_col, [StructField(text_col, StringType())], lambda: decoder(shared.value))
