@@ -44,14 +44,17 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, 2 - 2 * (a @ b.T)))
 
 
-def net(vectors: np.ndarray, radius: float, most: int | None = None) -> list[int]:
-    """Rows such that each row is within ``radius`` of one of them and they are not of each other."""
-    open_, out = np.ones(len(vectors), bool), []
-    while open_.any() and (most is None or len(out) < most):
-        out.append(i := int(open_.argmax()))
-        open_ &= vectors @ vectors[i] < 1 - radius**2 / 2
-        open_[i] = False
-    return out
+def net(cosines: np.ndarray, radius: float) -> np.ndarray:
+    """Rows such that each row is within ``radius`` of one of them and they are not of each
+    other, from the cosines of all rows."""
+    near = cosines >= 1 - radius**2 / 2
+    np.fill_diagonal(near, True)
+    chosen = near.sum(axis=1) == 1
+    open_ = ~chosen
+    while open_.any():
+        chosen[i := open_.argmax()] = True
+        open_ &= ~near[i]
+    return np.flatnonzero(chosen)
 
 
 class CoverTree:
@@ -59,16 +62,17 @@ class CoverTree:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
+        cosines = vectors @ vectors.T
         radius, chosen = LAST_RADIUS, [np.arange(len(vectors))]
         # Finest first: the centres of a level are chosen among those of the finer one.
         while radius <= FIRST_RADIUS:
             finer = chosen[0]
-            chosen.insert(0, finer[net(vectors[finer], radius)])
+            chosen.insert(0, finer[net(cosines[np.ix_(finer, finer)], radius)])
             radius *= 2
-        self.levels, nearest = [], None
+        self.levels = []
         parents = [np.zeros(len(chosen[0]), np.int64)]
         for coarse, fine in zip(chosen, chosen[1:], strict=False):
-            parents.append(np.argmax(vectors[fine] @ vectors[coarse].T, axis=1))
+            parents.append(np.argmax(cosines[np.ix_(fine, coarse)], axis=1))
         of = np.arange(len(vectors))
         for centres, parent in zip(chosen[::-1], parents[::-1], strict=True):
             # How far the vectors below each centre reach, as measured.
@@ -133,14 +137,16 @@ def with_blocks(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     that may hold links."""
     sizes = vectors.groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
     share = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.lit(1_000_000.0 * SAMPLE) / F.col("n")
-    sample = vectors.join(sizes, "group").filter(share).select("group", "id", "vector")
+    sample = vectors.join(sizes, "group").filter(share).select("group", "id", "vector", "n")
 
     def choose(group: pd.DataFrame) -> pd.DataFrame:
         found = directions(np.stack(group.sort_values("id")["vector"].to_numpy()))
-        radius, chosen = FIRST_RADIUS, net(found, FIRST_RADIUS, CENTRES)
-        while len(chosen) < CENTRES and radius > LAST_RADIUS:
+        # A centre for each block's worth of vectors: more would only add pairs of blocks.
+        wanted, radius, chosen = min(CENTRES, -(-int(group["n"].iloc[0]) // BLOCK)), 2 * FIRST_RADIUS, np.zeros(1, np.int64)
+        while len(chosen) < wanted and radius > LAST_RADIUS:
             radius /= 2
-            chosen = net(found, radius, CENTRES)
+            chosen = net(found @ found.T, radius)
+        chosen = chosen[:wanted]
         return pd.DataFrame({"group": group["group"].iloc[0], "node": range(len(chosen)), "centre": list(found[chosen])})
 
     centres = cut_lineage(sample.groupBy("group").applyInPandas(choose, "group string, node int, centre array<double>"))
