@@ -43,9 +43,11 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts; ``intact`` tells whether the ids decode to the same text."""
-    encoded = bpe.encode(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")), tokenizer_path())
-    decoded = bpe.decode(encoded, tokenizer_path())
-    return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("intact"))
+    text = F.coalesce("text", F.lit(""))
+    encoded = bpe.encode(docs.select("doc_id", "source", text.alias("text"), F.sha2(text, 256).alias("digest")), tokenizer_path())
+    decoded = bpe.decode(encoded.drop("text"), tokenizer_path())
+    intact = F.sha2("decoded", 256) == F.col("digest")
+    return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), intact.alias("intact"))
 
 
 STAGES = [

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 512 << 10
 
 
 def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
@@ -46,16 +46,17 @@ def add_columns(
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in df.columns if c.lower() not in new]
-    # The input travels under a name of its own: it may be one of those replaced.
-    carried = df.select(*[df[c] for c in kept], df[input_col].alias("_input"))
+    # An input that is to be replaced travels under a name of its own.
+    at = kept.index(input_col) if input_col in kept else len(kept)
+    carried = df.select(*[df[c] for c in kept], *([df[input_col].alias("_input")] if at == len(kept) else []))
     schema = StructType([*[df.schema[c] for c in kept], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
-            for start, length in pieces(batch.column(len(kept))):
+            for start, length in pieces(batch.column(at)):
                 part = batch.slice(start, length)
-                out = apply(part.column(len(kept)))
+                out = apply(part.column(at))
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *out], names=schema.names)
 
     return carried.mapInArrow(run, schema)
