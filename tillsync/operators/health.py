@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -75,14 +75,18 @@ def id_gaps(journal: DataFrame) -> DataFrame:
     )
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Elapsed seconds between two times without a zone, whatever the session's zone."""
+    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)).cast("double") / 1e6
+
+
 def clock_skew(journal: DataFrame) -> DataFrame:
     """Entries stamped earlier than some entry written before them."""
     e = entries_of(journal).select("source_id", "id", "created_at")
     m = running_max(e, ["source_id"], "id", F.col("created_at"), "prior_max", inclusive=False, adaptive=True)
     return m.filter(F.col("created_at") < F.col("prior_max")).select(
         "source_id", "id", "created_at", "prior_max",
-        (F.unix_micros(F.col("prior_max").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp")))
-        .cast("double").__truediv__(1e6).alias("behind_seconds"),
+        seconds_between("created_at", "prior_max").alias("behind_seconds"),
     )
 
 
@@ -117,8 +121,7 @@ def latency_percentiles(journal: DataFrame, accuracy: int = 10000) -> DataFrame:
     e = entries_of(journal).filter(
         (F.col("status") > 0) & F.col("created_at").isNotNull() & F.col("applied_at").isNotNull()
     )
-    lat = (F.unix_micros(F.col("applied_at").cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) / 1e6
-    q = e.withColumn("_lat", lat.cast("double")).groupBy("source_id", "table_name").agg(
+    q = e.withColumn("_lat", seconds_between("created_at", "applied_at")).groupBy("source_id", "table_name").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("_lat", [0.5, 0.95], accuracy).alias("_q")
     )
     return q.select("source_id", "table_name", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))

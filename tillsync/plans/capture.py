@@ -8,11 +8,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsync.functions.keys import per_source
 from tillsync.operators import capture, retention
 from tillsync.plans.outbound import store_tables
 from tillsync.schemas import OUTBOX_COLUMNS, POS_TABLES
 from tillsync.sources import read_table
-from tillsync.sources.storage import write_table
+from tillsync.sources.tables import table_path
+from tillsync.sources.storage import new_run_dir, write_table, written
 
 NOW = dt.datetime(2024, 4, 1)
 LINES = next(s for s in POS_TABLES if s.table == "ticketlines")
@@ -50,17 +52,22 @@ def journal_entries(spark: SparkSession, folder: str, now: dt.datetime = NOW) ->
     return _entries(*_snapshots(spark, folder), now).select(*ENTRY_COLUMNS)
 
 
-def append_journal(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
-    """The journal with the captured entries appended and numbered."""
+def append_journal(spark: SparkSession, folder: str, now: dt.datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """The journal with the captured entries appended and numbered, written as a new version."""
     new = _entries(*_snapshots(spark, folder), now)
-    return capture.append_journal(read_table(spark, folder, "outbox"), new)
-
-
-def capture_ticketlines(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
-    """The numbered entries of one capture run."""
-    new = _entries(*_snapshots(spark, folder), now)
-    marks = capture.high_water_marks(read_table(spark, folder, "outbox"))
-    return capture.number_entries(new, marks).select(
+    journal = capture.append_journal(read_table(spark, folder, "outbox"), new)
+    return written(journal, out_dir or new_run_dir(spark, "append_journal"), "outbox")
+
+
+def capture_ticketlines(spark: SparkSession, folder: str, now: dt.datetime = NOW, out_dir: str | None = None) -> DataFrame:
+    """The numbered entries of one capture run, which also writes the journal with them
+    appended and the new high-water marks to ``out_dir`` (by default a new folder)."""
+    out_dir = out_dir or new_run_dir(spark, "capture_ticketlines")
+    paths = (table_path(folder, name) for name in ("outbox", "ticketlines_prev", "ticketlines"))
+    run_capture(spark, *paths, out_dir, now=now)
+    marks = capture.high_water_marks(read_table(spark, folder, "outbox")).select("source_id", "last_id")
+    appended = read_table(spark, out_dir, "outbox").join(per_source(marks), "source_id", "left")
+    return appended.filter(F.col("last_id").isNull() | (F.col("id") > F.col("last_id"))).select(
         "source_id", "id", "table_name", "otype", "key1_name", "key1_val", "key2_name", "key2_val",
         "created_at", "status", "attempts",
     )

@@ -12,7 +12,7 @@ from tillsync.functions.keys import entries_of
 from tillsync.operators import capture, health
 from tillsync.schemas import OUTBOX_COLUMNS
 from tillsync.sources import read_table
-from tillsync.sources.storage import write_table
+from tillsync.sources.storage import new_run_dir, write_table
 
 AS_OF = dt.date(2024, 4, 1)
 
@@ -76,10 +76,14 @@ def high_water_marks(spark: SparkSession, folder: str) -> DataFrame:
     return capture.high_water_marks(_outbox(spark, folder))
 
 
-def load_outbox(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid entries of an outbox extract, once each, columns unchanged."""
-    checked = health.validate_journal(_outbox(spark, folder))
-    return entries_of(checked.filter(F.col("reason").isNull())).select(*OUTBOX_COLUMNS)
+def load_outbox(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The valid entries of an outbox extract, once each, columns unchanged. They, the
+    quarantined rows and the counts of both are written to ``out_dir`` (by default a
+    new folder)."""
+    out_dir = out_dir or new_run_dir(spark, "load_outbox")
+    counts = run_load_outbox(spark, folder, out_dir)
+    write_table(spark.createDataFrame([counts]), out_dir, "counts")
+    return read_table(spark, out_dir, "outbox").select(*OUTBOX_COLUMNS)
 
 
 def run_load_outbox(spark: SparkSession, folder: str, out_dir: str) -> dict:

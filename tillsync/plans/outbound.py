@@ -14,9 +14,9 @@ from tillsync.operators import payloads, queues
 from tillsync.schemas import POS_STORE_TABLES
 from tillsync.sources import read_table
 from tillsync.sources.resources import source_names as decode_names
-from tillsync.sources.resources import usable_names
+from tillsync.sources.resources import unusable_names, usable_names
 from tillsync.sources.publish import publish, read_published
-from tillsync.sources.storage import new_run_dir
+from tillsync.sources.storage import new_run_dir, written
 
 DEFAULT_HOST = "sync-host-01"
 
@@ -68,10 +68,14 @@ def source_names(spark: SparkSession, folder: str) -> DataFrame:
     return decode_names(read_table(spark, folder, "resources"))
 
 
-def next_store_batch(spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH) -> DataFrame:
+def next_store_batch(
+    spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH, out_dir: str | None = None
+) -> DataFrame:
     """What the next run sends: per source the oldest ``limit`` unsent entries with
-    the row each ships. Sources without a usable name give no rows; see
-    ``source_names`` for the report of those."""
+    the row each ships. Sources without a usable name give no rows; they are written as
+    ``unusable_sources`` to ``out_dir`` (by default a new folder)."""
+    out_dir = out_dir or new_run_dir(spark, "next_store_batch")
+    written(unusable_names(source_names(spark, folder)), out_dir, "unusable_sources")
     b = _store_batch(spark, folder, limit)
     return b.select(
         "source_id", "id", F.col("queue_pos").cast("int"), "pos_name", "table_name", "otype", "row_found", "payload"

@@ -11,6 +11,7 @@ from tillsync.operators.capture import compare_snapshots
 from tillsync.plans.capture import LINES
 from tillsync.sources import read_table
 from tillsync.sources.inbound import distinct_attempts
+from tillsync.sources.storage import new_run_dir, written
 
 
 def _sent(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,15 +25,19 @@ def stage_changes(spark: SparkSession, folder: str) -> DataFrame:
     return replica.stage_changes(_sent(spark, folder), read_table(spark, folder, "outbox"))
 
 
-def apply_staged(spark: SparkSession, folder: str) -> DataFrame:
-    """The ticket-line replica after applying the journal's entries."""
-    rows, _ = replica.apply_staged(
+def apply_staged(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The ticket-line replica after applying the journal's entries. It and the
+    acknowledgements, also those of entries whose row is gone, are written to
+    ``out_dir`` (by default a new folder)."""
+    rows, acks = replica.apply_staged(
         read_table(spark, folder, "ticketlines_prev"),
         read_table(spark, folder, "ticketlines"),
         read_table(spark, folder, "outbox"),
         LINES,
     )
-    return rows
+    out_dir = out_dir or new_run_dir(spark, "apply_staged")
+    written(acks, out_dir, "acknowledgements")
+    return written(rows, out_dir, "ticketlines")
 
 
 def apply_acks(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,11 @@ def write_table(df: DataFrame, out_dir: str, name: str) -> str:
     return write_version(df, os.path.join(out_dir, f"{name}.parquet"))
 
 
+def written(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` of ``out_dir`` and return it as read back."""
+    return df.sparkSession.read.parquet(write_version(df, os.path.join(out_dir, f"{name}.parquet")))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared folder, cutting its lineage."""
     shared_dir(df.sparkSession)
