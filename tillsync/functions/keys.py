@@ -26,7 +26,8 @@ def entries_of(journal: DataFrame, keys=("source_id", "id")) -> DataFrame:
 
     Copies of a ``(source_id, id)`` are identical, so any one stands for all. The
     aggregate behind ``dropDuplicates`` runs a partial pass before the shuffle, so
-    even a very large group of copies is reduced map-side.
+    even a very large group of copies is reduced map-side. Filter the journal first
+    where possible: copies pass or fail together, and the filter reaches the scan.
     """
     return journal.dropDuplicates(list(keys))
 

@@ -37,7 +37,7 @@ def queue_depth(journal: DataFrame) -> DataFrame:
 
 def failed_entries(journal: DataFrame, as_of: dt.date) -> DataFrame:
     """Entries the server failed to apply, with whole days since their last update."""
-    return entries_of(journal).filter(F.col("status") < 0).select(
+    return entries_of(journal.filter(F.col("status") < 0)).select(
         "source_id", "id", "table_name", "status", "attempts", "msg",
         F.datediff(ntz(as_of), F.to_date("updated_at")).alias("age_days"),
     )
@@ -46,7 +46,7 @@ def failed_entries(journal: DataFrame, as_of: dt.date) -> DataFrame:
 def unknown_status_entries(journal: DataFrame) -> DataFrame:
     """Entries with a status outside NULL, -1, 0 and 1, and which queue treats them how."""
     s = F.col("status")
-    return entries_of(journal).filter(s.isNotNull() & ~s.isin(-1, 0, 1)).select(
+    return entries_of(journal.filter(s.isNotNull() & ~s.isin(-1, 0, 1))).select(
         "source_id", "id", "status",
         F.when(s > 0, F.lit("applied")).otherwise(F.lit("apply_queue")).alias("treated_as"),
     )
@@ -118,9 +118,7 @@ def daily_volume(journal: DataFrame) -> DataFrame:
 
 def latency_percentiles(journal: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of change-to-applied delay (seconds)."""
-    e = entries_of(journal).filter(
-        (F.col("status") > 0) & F.col("created_at").isNotNull() & F.col("applied_at").isNotNull()
-    )
+    e = entries_of(journal.filter((F.col("status") > 0) & F.col("created_at").isNotNull() & F.col("applied_at").isNotNull()))
     q = e.withColumn("_lat", seconds_between("created_at", "applied_at")).groupBy("source_id", "table_name").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("_lat", [0.5, 0.95], accuracy).alias("_q")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsync.functions.keys import line_key
+from tillsync.functions.keys import entries_of, line_key
 from tillsync.functions.text import timestamp_text, value_text
 from tillsync.schemas import POS_STORE_TABLES, TableSpec
 
@@ -95,10 +95,26 @@ def hydrate(
     return e.select(*out, row_found.alias("row_found"), payload.alias("payload"))
 
 
+def rows_named(entries: DataFrame, tables: dict[str, DataFrame], specs: tuple[TableSpec, ...] = POS_STORE_TABLES) -> dict[str, DataFrame]:
+    """Each table cut down to the rows that ``entries`` name.
+
+    For a batch that is small beside the tables: its keys are broadcast if Spark finds
+    them small enough, and then only the named rows are shuffled by :func:`hydrate`."""
+    out = {}
+    for spec in specs:
+        if spec.table in tables:
+            keys = [F.col("key1_val").alias(spec.key_columns[0])]
+            if spec.composite:
+                keys.append(line_key(F.col("key2_val")).alias(spec.key_columns[1]))
+            named = entries.filter(F.col("table_name") == spec.journal_name).select("source_id", *keys)
+            out[spec.table] = tables[spec.table].join(named, ["source_id", *spec.key_columns], "left_semi")
+    return out
+
+
 def orphans(entries: DataFrame, tables: dict[str, DataFrame], specs=POS_STORE_TABLES) -> DataFrame:
     """Insert and update entries of tracked tables whose row no longer exists."""
     names = [s.journal_name for s in specs if s.table in tables]
-    mine = entries.filter(F.col("table_name").isin(names) & F.col("otype").isin("I", "U"))
+    mine = entries_of(entries.filter(F.col("table_name").isin(names) & F.col("otype").isin("I", "U")))
     gone = hydrate(mine, tables, specs).filter(~F.col("row_found")).select("source_id", "id")
     return mine.join(gone, ["source_id", "id"], "left_semi")
 

@@ -18,6 +18,8 @@ from pyspark.sql.window import Window
 from tillsync.functions.keys import entries_of
 
 DEFAULT_BATCH = 500
+#: Parts that a source's waiting entries are ranked in before they are ranked together.
+QUEUE_PARTS = 64
 
 
 def in_store_queue(status: Column) -> Column:
@@ -33,20 +35,19 @@ def _oldest(journal: DataFrame, queue: Column, limit: int) -> DataFrame:
 
     The queue filter runs in the scan. Copies of an entry share their id, so
     ``dense_rank() <= limit`` counts each entry once; Spark turns it into a
-    WindowGroupLimit that keeps at most ``limit`` ids per source in every task
-    before the shuffle. Copies are dropped only from that small result, so the
-    journal itself is never shuffled, and a source with a huge backlog costs no
-    more than one with a short one. Spark applies the per-task limit up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows; a larger ``limit``
-    raises that setting for the session.
+    WindowGroupLimit that keeps at most ``limit`` ids per group in every task
+    before the shuffle, so the journal itself is never shuffled. Spark does so up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` rows; set it for the session
+    where larger batches are sent.
+
+    Every scan task may hand on ``limit`` ids of a store with a huge backlog, so
+    entries are ranked within ``QUEUE_PARTS`` parts of a source first and only their
+    oldest within the source.
     """
-    spark = journal.sparkSession
-    threshold = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if limit > threshold:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(limit))
-    w = Window.partitionBy("source_id").orderBy("id")
-    picked = journal.filter(queue).withColumn("queue_pos", F.dense_rank().over(w)).filter(F.col("queue_pos") <= limit)
-    return entries_of(picked)
+    part = Window.partitionBy("source_id", F.pmod(F.xxhash64("id"), F.lit(QUEUE_PARTS))).orderBy("id")
+    oldest = journal.filter(queue).withColumn("queue_pos", F.dense_rank().over(part)).filter(F.col("queue_pos") <= limit)
+    whole = Window.partitionBy("source_id").orderBy("id")
+    return entries_of(oldest).withColumn("queue_pos", F.row_number().over(whole)).filter(F.col("queue_pos") <= limit)
 
 
 def pending_store(journal: DataFrame, limit: int = DEFAULT_BATCH) -> DataFrame:
@@ -66,7 +67,8 @@ def queue_of(status: Column) -> Column:
 def blocked_queue_heads(journal: DataFrame) -> DataFrame:
     """Queue heads already tried (attempts above 0) that still wait, with the
     number of entries queued behind them."""
-    e = entries_of(journal).withColumn("queue", queue_of(F.col("status"))).filter(F.col("queue").isNotNull())
+    waiting = in_store_queue(F.col("status")) | in_apply_queue(F.col("status"))
+    e = entries_of(journal.filter(waiting)).withColumn("queue", queue_of(F.col("status")))
     heads = e.groupBy("source_id", "queue").agg(
         F.min_by(F.struct("id", "attempts", "msg"), "id").alias("head"),
         F.count(F.lit(1)).alias("_n"),

@@ -57,7 +57,7 @@ def apply_staged(replica: DataFrame, current: DataFrame, entries: DataFrame, spe
     """
     keys = ["source_id", *spec.key_columns]
     k1, k2 = spec.key_columns[0], (spec.key_columns[1] if spec.composite else None)
-    mine = entries_of(entries).filter(F.col("table_name") == spec.journal_name)
+    mine = entries_of(entries.filter(F.col("table_name") == spec.journal_name))
     named = mine.select(
         "source_id",
         F.col("key1_val").alias(k1),

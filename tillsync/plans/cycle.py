@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsync.functions.keys import per_source
 from tillsync.operators import acks, inbox, payloads, queues
 from tillsync.plans.acks import inbox_run
 from tillsync.schemas import RESPONSES_SCHEMA
@@ -76,7 +77,7 @@ def sync_cycle(
     """Run the poll phase (when an inbox and products are given), then one store
     phase and one apply phase; returns the journal after both. The new inbox,
     products and inbound receipts are written under ``out_dir``."""
-    names = usable_names(source_names(resources))
+    names = per_source(usable_names(source_names(resources)))
     if inbox_df is not None and products is not None:
         polled = poll_phase(spark, names, send, out_dir, host, budget, max_failures)
         for name, df in inbox_run(read_inbound(polled), inbox_df, products, now, budget, max_failures).items():

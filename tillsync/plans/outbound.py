@@ -16,7 +16,7 @@ from tillsync.sources import read_table
 from tillsync.sources.resources import source_names as decode_names
 from tillsync.sources.resources import unusable_names, usable_names
 from tillsync.sources.publish import publish, read_published
-from tillsync.sources.storage import new_run_dir, written
+from tillsync.sources.storage import new_run_dir, write_version, written
 
 DEFAULT_HOST = "sync-host-01"
 
@@ -59,8 +59,7 @@ def row_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Insert and update entries whose row no longer exists."""
-    e = entries_of(read_table(spark, folder, "outbox"))
-    return payloads.orphans(e, store_tables(spark, folder)).select("source_id", "id", "table_name", "otype", "status")
+    return payloads.orphans(read_table(spark, folder, "outbox"), store_tables(spark, folder)).select("source_id", "id", "table_name", "otype", "status")
 
 
 def source_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,10 +82,12 @@ def next_store_batch(
 
 
 def _store_batch(spark: SparkSession, folder: str, limit: int) -> DataFrame:
-    """The next store batch of sources with a usable name, hydrated in one pass."""
+    """The next store batch of sources with a usable name, hydrated in one pass. The
+    batch is written first, so its size is known when the store tables are joined."""
     names = per_source(usable_names(source_names(spark, folder)))
     q = queues.pending_store(read_table(spark, folder, "outbox"), limit).join(names, "source_id", "left_semi")
-    h = payloads.hydrate(q, store_tables(spark, folder), keep=tuple(q.columns))
+    q = spark.read.parquet(write_version(q, new_run_dir(spark, "store_batch")))
+    h = payloads.hydrate(q, payloads.rows_named(q, store_tables(spark, folder)), keep=tuple(q.columns))
     return h.join(names, "source_id")
 
 
@@ -98,7 +99,7 @@ def store_requests(spark: SparkSession, folder: str, limit: int = queues.DEFAULT
 def apply_requests(spark: SparkSession, folder: str, limit: int = queues.DEFAULT_BATCH, host: str = DEFAULT_HOST) -> DataFrame:
     """JSON apply request for each of the oldest ``limit`` unapplied entries per source."""
     q = queues.pending_apply(read_table(spark, folder, "outbox"), limit)
-    names = usable_names(source_names(spark, folder))
+    names = per_source(usable_names(source_names(spark, folder)))
     return payloads.apply_requests(q.join(names, "source_id"), host)
 
 
