@@ -142,6 +142,25 @@ def test_near_texts_match_all_pairs(spark):
     assert got == {i: want.index(x) for i, x in enumerate(want)}
 
 
+def test_near_texts_of_one_passage_join_across_classes(spark):
+    """Chains of edits around one long passage: most texts are unlike their group's centre."""
+    base, texts = words(1, 300), []
+    for i in range(60):
+        text = base[:240] + words(1000 + i // 3, 60)
+        for j in range(i % 3):
+            text[10 + 70 * j] = f"edit{i}"
+        texts.append(text)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_text.near_duplicates(df).collect()}
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                want = [want[j] if x == want[i] else x for x in want]
+    assert got == {i: want.index(x) for i, x in enumerate(want)} and len(set(want)) == 20
+
+
 def test_vector_links_match_all_pairs(spark, monkeypatch):
     r = np.random.default_rng(3)
     base = r.normal(size=(40, 8))

@@ -36,8 +36,8 @@ SHINGLE = 5
 SKETCHES = 20
 KEPT = 4
 SIMILAR = 0.8
-#: Further texts that one unlike the centre of its group is compared with, in each group.
-PIVOTS = 8
+#: Counters that tell common shingles from rare ones; each task and the driver hold one set.
+COUNTERS = 1 << 18
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) | np.uint64(1)
@@ -150,13 +150,76 @@ def verify(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(compare, pairs.schema)
 
 
+def rare_first(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each text (``key``, ``component``, ``words``): so many that two
+    similar texts have one of them in common.
+
+    Similar texts differ in less than a fifth of their shingles, so with all shingles in
+    one order the first fifth of both overlaps. Any order is right; by rising frequency
+    few texts meet, and a passage that many texts quote brings none together. Shingles
+    are counted in ``COUNTERS`` bins, whatever the size of the corpus. ``size`` is the
+    number of shingles of the text, ``rest`` that from the given one on.
+    """
+    shift = np.uint64(64 - (COUNTERS.bit_length() - 1))
+
+    def bins(keys: np.ndarray) -> np.ndarray:
+        return (mixed(keys) >> shift).astype(np.int64)
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for words in batch.column(0):
+                np.add.at(total, bins(shingles(words.values.to_numpy())), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bin", "n"])
+
+    counted = texts.select("words").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted["bin"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(frequency)
+
+    def first(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                keys = shingles(batch.column(2)[i].values.to_numpy())
+                kept = len(keys) - int(np.ceil(SIMILAR * len(keys) - 1e-9)) + 1
+                rare = keys[np.lexsort((keys, shared.value[bins(keys)]))[:kept]]
+                same = [pa.repeat(batch.column(c)[i], len(rare)) for c in (0, 1)]
+                numbers = [pa.array(np.full(len(rare), len(keys), np.int32)), pa.array(len(keys) - np.arange(len(rare), dtype=np.int32))]
+                yield pa.RecordBatch.from_arrays([*same, *numbers, pa.array(rare.view(np.int64))], names=["key", "component", "size", "rest", "shingle"])
+
+    kind = texts.schema["key"].dataType.simpleString()
+    return texts.select("key", "component", "words").mapInArrow(first, f"key {kind}, component {kind}, size int, rest int, shingle long")
+
+
+def open_pairs(members: DataFrame, classes: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of texts that may be similar and are not in one component yet,
+    among the texts whose groups hold several components."""
+    placed = members.select("sketch", "key").join(classes.withColumnRenamed("node", "key"), "key", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "key"))
+    split = placed.groupBy("sketch").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi")
+    texts = placed.join(split, "sketch", "left_semi").select("key", "component").distinct().join(words, "key")
+    spark = words.sparkSession
+    rare = spark.read.parquet(write_version(rare_first(texts), new_run_dir(spark, "near_text")))
+
+    # Of two components that meet at a shingle, one at least is not the largest there.
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+    met = rare.join(largest.filter("parts > 1"), "shingle")
+    a, b = met.filter("component != largest").alias("a"), met.alias("b")
+    # From the first shingle in common on, both need as many as similar texts of their sizes share.
+    alike = F.least("a.rest", "b.rest") >= SIMILAR / (1 + SIMILAR) * (F.col("a.size") + F.col("b.size")) - 1e-9
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & alike)
+    return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
+
+
 def near_duplicates(df: DataFrame, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key_col`` of every row with ``class_id``, the smallest key of its class.
 
     Copies are set aside first, so only different texts are compared. In each group of
-    texts that share a sketch, all are compared with the most connected one, and those
-    that are not similar to it with ``PIVOTS`` more; a text is in many such groups with
-    different members, so no group needs all its pairs.
+    texts that share a sketch, all are compared with the most connected one. Where that
+    leaves a group in several components, every pair across them that has rare shingles
+    in common is compared too, so no link that joins two classes is lost there.
     """
     spark = df.sparkSession
     fields = [StructField("digest", BinaryType()), StructField("words", ArrayType(IntegerType())), StructField("sketches", ArrayType(LongType()))]
@@ -173,15 +236,11 @@ def near_duplicates(df: DataFrame, key_col: str = "doc_id", text_col: str = "tex
 
     weights = members.groupBy("key").agg(F.sum("n").alias("weight"))
     central = members.join(weights, "key").groupBy("sketch").agg(F.min_by("key", F.struct(-F.col("weight"), "key")).alias("b"))
-    pairs = members.join(central, "sketch").filter("key != b").select("sketch", F.col("key").alias("a"), "b")
-    linked = cut_lineage(verify(pairs.select("a", "b").distinct(), words))
-
-    order = F.struct(F.xxhash64("sketch", "key"), "key")
-    others = members.groupBy("sketch", F.pmod(F.xxhash64("key"), F.lit(PIVOTS))).agg(F.min_by("key", order).alias("b"))
-    unlike = pairs.join(linked, ["a", "b"], "left_anti").select("sketch", "a")
-    rest = unlike.join(others.select("sketch", "b"), "sketch").filter("a != b").select("a", "b").distinct()
-    rest = rest.join(pairs.select("a", "b").distinct(), ["a", "b"], "left_anti")
-    classes = components(linked.union(verify(rest, words)))
+    pairs = members.join(central, "sketch").filter("key != b").select(F.col("key").alias("a"), "b")
+    linked = cut_lineage(verify(pairs.distinct(), words))
+
+    found = verify(open_pairs(members, components(linked), words), words)
+    classes = components(linked.union(found))
 
     named = copies.join(classes, F.col("first") == F.col("node"), "left").select("digest", F.coalesce("component", "first").alias("class_id"))
     out = described.select("key", "digest").join(named, "digest", "left")
