@@ -213,6 +213,21 @@ def test_suppress_echo_drops_the_sync_login_case_blind(spark):
     )
     kept = {(r["ticket"], r["line"]) for r in capture.suppress_echo(ch, "actor", "syncuser").collect()}
     assert kept == {("t2", 0), ("t3", 0)}
-    own = spark.createDataFrame([("s1", "t1", 0)], "source_id string, ticket string, line int")
-    left = {(r["ticket"], r["line"], r["otype"]) for r in capture.drop_own_writes(ch, own, ["source_id", "ticket", "line"], "U").collect()}
-    assert ("t1", 0, "U") not in left and ("t1", 1, "U") in left
+
+
+def test_changes_the_sync_wrote_itself_are_dropped_by_the_write_log(spark):
+    # Made-up writes for the test.
+    changes = spark.createDataFrame(
+        [("s1", "T", otype, key, line) for otype, key, line in [
+            ("D", "purged", 0), ("D", "purged then voided", 0), ("U", "applied", None), ("U", "applied and edited", None), ("I", "unlogged", 1)]],
+        "source_id string, table_name string, otype string, key1_val string, line int",
+    )
+    writes = spark.createDataFrame(
+        [("s1", seq, login, "T", otype, key, line) for seq, login, otype, key, line in [
+            (1, "till", "U", "purged", 0), (2, "Sync", "D", "purged", 0), (2, "Sync", "D", "purged", 0),
+            (3, "SYNC", "D", "purged then voided", 0), (4, "till", "D", "purged then voided", 0),
+            (5, "sync", "U", "applied", None), (6, "sync", "U", "applied and edited", None), (7, "till", "U", "applied and edited", None)]],
+        "source_id string, seq long, login string, table_name string, otype string, key1_val string, line int",
+    )
+    kept = capture.drop_logged_writes(changes, writes, "sync")
+    assert {r["key1_val"] for r in kept.collect()} == {"purged then voided", "applied and edited", "unlogged"}

@@ -30,8 +30,9 @@ def _value_columns(df: DataFrame, spec: TableSpec) -> list[str]:
     return [c for c in df.columns if c not in keys]
 
 
-def compare_snapshots(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keys with their change type ``otype`` (I, U or D); unchanged keys dropped."""
+def match_snapshots(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """All keys of both snapshots with their change type ``otype`` (I, U or D), NULL
+    where the rows are equal."""
     keys = _keys(spec)
     values = _value_columns(after, spec)
     b = before.select(*keys, F.struct(*values).alias("_b"), F.lit(True).alias("_in_b"))
@@ -42,7 +43,12 @@ def compare_snapshots(before: DataFrame, after: DataFrame, spec: TableSpec) -> D
         .when(F.col("_in_a").isNull(), F.lit("D"))
         .when(~F.col("_a").eqNullSafe(F.col("_b")), F.lit("U"))
     )
-    return j.select(*keys, otype.alias("otype")).filter(F.col("otype").isNotNull())
+    return j.select(*keys, otype.alias("otype"))
+
+
+def compare_snapshots(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keys with their change type ``otype`` (I, U or D); unchanged keys dropped."""
+    return match_snapshots(before, after, spec).filter(F.col("otype").isNotNull())
 
 
 def capture_inserts(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
@@ -97,6 +103,14 @@ def high_water_marks(journal: DataFrame) -> DataFrame:
     )
 
 
+def sale_order(tables: list[str]) -> list[Column]:
+    """Numbering order of entries of several tables: like :func:`entry_order`, but within
+    each operation table by table, parents first (``tables``); deletes in reverse."""
+    place = F.array_position(F.lit(tables), F.col("table_name"))
+    operation, *keys = entry_order()
+    return [operation, F.when(F.col("otype") == "D", -place).otherwise(place), *keys]
+
+
 def entry_order() -> list[Column]:
     """Numbering order of new entries: inserts, then updates, then deletes; within
     each, key text in binary order, then line number."""
@@ -104,9 +118,10 @@ def entry_order() -> list[Column]:
     return [rank, F.col("key1_val"), line_key(F.col("key2_val"))]
 
 
-def number_entries(new: DataFrame, marks: DataFrame) -> DataFrame:
-    """Give new entries ids after their source's high-water mark (0 if none)."""
-    seq = number_rows(new, ["source_id"], entry_order(), "_seq")
+def number_entries(new: DataFrame, marks: DataFrame, order: list[Column] | None = None) -> DataFrame:
+    """Give new entries ids after their source's high-water mark (0 if none), in
+    ``order`` (by default :func:`entry_order`, for entries of one table)."""
+    seq = number_rows(new, ["source_id"], order or entry_order(), "_seq")
     return seq.join(per_source(marks.select("source_id", "last_id")), "source_id", "left").withColumn(
         "id", (F.coalesce(F.col("last_id"), F.lit(0)) + F.col("_seq")).cast("long")
     ).drop("_seq", "last_id")
@@ -128,16 +143,25 @@ def suppress_echo(changes: DataFrame, actor_col: str, sync_actor: str) -> DataFr
     return changes.filter(~F.upper(F.col(actor_col)).eqNullSafe(F.upper(F.lit(sync_actor))))
 
 
-def drop_own_writes(changes: DataFrame, own_writes: DataFrame, keys: list[str], otype: str | None = None) -> DataFrame:
-    """Drop captured changes of rows the sync itself wrote (applied inbound
-    changes, purged rows); snapshots carry no actor, so the sync's own writes
-    are matched by key. With ``otype``, only changes of that type are dropped."""
-    own = own_writes.select(*keys).distinct().withColumn("_own", F.lit(True))
-    j = changes.join(own, keys, "left")
-    hit = F.col("_own").isNotNull()
-    if otype is not None:
-        hit = hit & (F.col("otype") == otype)
-    return j.filter(~hit).drop("_own")
+def drop_logged_writes(changes: DataFrame, writes: DataFrame, sync_login: str) -> DataFrame:
+    """Drop net changes that the sync itself made, by the log of row writes.
+
+    ``changes`` (``source_id, table_name, otype, key1_val, line``) come from snapshots,
+    which carry no login; ``writes`` has one row per write with its ``login`` and ``seq``.
+    A delete is dropped when the row's last write is a delete by ``sync_login``, another
+    change when that login made every write of the row. Unlogged changes are kept.
+    Logins compare case-blind; repeated log rows change nothing."""
+    mine = F.upper("login") == sync_login.upper()
+    row = ["source_id", "table_name", "key1_val"]
+    logged = writes.groupBy(*row, F.col("line").alias("_line")).agg(
+        F.max_by(mine & (F.col("otype") == "D"), "seq").alias("_purged"), F.bool_and(mine).alias("_own")
+    )
+    logged = logged.select(*[F.col(c).alias(f"_{c}") for c in row], "_line", "_purged", "_own")
+    same = F.col("line").eqNullSafe(F.col("_line"))
+    for c in row:
+        same = same & (F.col(c) == F.col(f"_{c}"))
+    echo = F.when(F.col("otype") == "D", F.col("_purged")).otherwise(F.col("_own"))
+    return changes.join(logged, same, "left").filter(~F.coalesce(echo, F.lit(False))).select(changes.columns)
 
 
 def backfill(rows: DataFrame, parents: DataFrame, spec: TableSpec, now: dt.datetime, predicate: Column | None = None,

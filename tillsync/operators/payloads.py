@@ -24,16 +24,16 @@ def empty_payload() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
-def payload_of(df: DataFrame, exclude=("source_id", "attributes"), prefix: str | None = None) -> Column:
+def payload_of(df: DataFrame, exclude=("source_id", "attributes"), prefix: str = "", preserve_nulls: bool = False) -> Column:
     """Map of upper-case column name to text for every column of ``df`` except
-    ``exclude``; NULL becomes the empty text, so NULL and '' read the same."""
-    drop = set(exclude)
+    ``exclude``. NULL becomes the empty text, as the service expects it, unless
+    ``preserve_nulls``: then a receiver can tell NULL and '' apart. ``prefix`` stands
+    before the names of the columns that are read."""
     pairs = []
     for f in df.schema.fields:
-        if f.name in drop:
-            continue
-        c = F.col(f"{prefix}.{f.name}") if prefix else F.col(f.name)
-        pairs += [F.lit(f.name.upper()), F.coalesce(value_text(c, f.dataType), F.lit(""))]
+        if f.name not in exclude:
+            text = value_text(F.col(prefix + f.name), f.dataType)
+            pairs += [F.lit(f.name.upper()), text if preserve_nulls else F.coalesce(text, F.lit(""))]
     return F.create_map(*pairs) if pairs else empty_payload()
 
 
@@ -49,6 +49,7 @@ def hydrate(
     tables: dict[str, DataFrame],
     specs: tuple[TableSpec, ...] = POS_STORE_TABLES,
     keep: tuple[str, ...] = (),
+    preserve_nulls: bool = False,
 ) -> DataFrame:
     """Join every entry to the current row it names: ``source_id, id, row_found,
     payload`` and the entry columns listed in ``keep``.
@@ -76,14 +77,11 @@ def hydrate(
         if spec.composite:
             cond = cond & (e["_line"] == r[p + spec.key_columns[1]])
         hit = F.col(p + spec.key_columns[0]).isNotNull()
-        pairs = []
-        for f in rows.schema.fields:
-            if f.name not in spec.exclude:
-                pairs += [F.lit(f.name.upper()), F.coalesce(value_text(F.col(p + f.name), f.dataType), F.lit(""))]
+        payload = payload_of(rows, spec.exclude, p, preserve_nulls)
         e = e.join(r, cond, "left").select(
             *e.columns,
             hit.alias(f"_found{i}"),
-            F.when(hit, F.create_map(*pairs)).alias(f"_payload{i}"),
+            F.when(hit, payload).alias(f"_payload{i}"),
         )
         found.append(F.col(f"_found{i}"))
         rendered.append(F.col(f"_payload{i}"))

@@ -8,10 +8,11 @@ delete removes the row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsync.functions.keys import entries_of, line_key
+from tillsync.operators.payloads import payload_of
 from tillsync.schemas import TableSpec
 
 
@@ -78,3 +79,69 @@ def apply_staged(replica: DataFrame, current: DataFrame, entries: DataFrame, spe
         (removes | sets).alias("applied"),
     ).withColumnRenamed("_op", "otype")
     return kept.select(*replica.columns).unionByName(fresh.select(*replica.columns)), acks
+
+
+def drift(matched: DataFrame, entries: DataFrame, with_lines: list[str]) -> DataFrame:
+    """Rows that still differ after ``entries`` brought a replica up to date.
+
+    ``matched`` has every row of the replica's start and of the source (``source_id,
+    table_name, key1_val, line``) with its change ``otype``, NULL if equal. The entry
+    with the largest id decides: after ``D`` the replica lacks the row, after ``I`` or
+    ``U`` it has the source's row if there is one. Entries with another operation, or of
+    the tables ``with_lines`` without an integer line, are ignored."""
+    key = ["source_id", "table_name", "key1_val"]
+    line = F.when(F.col("table_name").isin(with_lines), line_key(F.col("key2_val")))
+    valid = entries.filter(F.col("otype").isin("I", "U", "D") & (~F.col("table_name").isin(with_lines) | line.isNotNull()))
+    last = valid.groupBy(*[F.col(c).alias(f"_{c}") for c in key], line.alias("_line")).agg(F.max_by("otype", "id").alias("_op"))
+    same = F.col("line").eqNullSafe(F.col("_line"))
+    for c in key:
+        same = same & (F.col(c) == F.col(f"_{c}"))
+    at_source = ~F.col("otype").eqNullSafe("D")
+    unsent = F.when(F.col("otype") == "I", "missing").when(F.col("otype") == "D", "extra").when(F.col("otype") == "U", "changed")
+    found = F.when(F.col("_op") == "D", F.when(at_source, "missing")).when(F.col("_op").isNull() | ~at_source, unsent)
+    return matched.join(last, same, "left").select(*key, "line", found.alias("drift")).filter("drift is not null")
+
+
+def as_replica(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """A tracked table in the form that :func:`apply_shipped` keeps: the row's key, its
+    columns as text (NULL stays NULL), its attributes, and no applied entry yet."""
+    return rows.select(
+        "source_id",
+        F.lit(spec.journal_name).alias("table_name"),
+        F.col(spec.key_columns[0]).alias("key1_val"),
+        (F.col(spec.key_columns[1]) if spec.composite else F.lit(None)).cast("int").alias("line"),
+        payload_of(rows, spec.exclude, preserve_nulls=True).alias("payload"),
+        (F.col("attributes") if "attributes" in rows.columns else F.lit(None)).cast("binary").alias("attributes"),
+        F.lit(None).cast("long").alias("last_id"),
+    )
+
+
+def is_applicable() -> Column:
+    """Deletes, and inserts and updates that carry a row."""
+    return (F.col("otype") == "D") | (F.col("otype").isin("I", "U") & F.col("payload").isNotNull())
+
+
+def apply_shipped(rows: DataFrame, shipped: DataFrame) -> DataFrame:
+    """Bring a replica up to date from shipped changes (``source_id, id, table_name,
+    otype, key1_val, line, payload``) without looking at the source.
+
+    The change with the largest id decides a row. Deleted rows stay, without payload,
+    so that ``last_id`` keeps an older change from bringing them back. Attributes are
+    never shipped: a row keeps its own until a delete of it arrives, early or late. So
+    batches can be repeated, cut differently or swapped, and the replica is the same."""
+    key = ["source_id", "table_name", "key1_val", "line"]
+    new = shipped.filter(is_applicable()).groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(
+        F.max("id").alias("_id"),
+        F.max_by(F.when(F.col("otype") != "D", F.col("payload")), "id").alias("_payload"),
+        F.bool_or(F.col("otype") == "D").alias("_deleted"),
+    )
+    same = F.lit(True)
+    for c in key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    newer = F.col("_id") > F.coalesce("last_id", F.lit(-1))
+    return rows.join(new, same, "full_outer").select(
+        *[F.coalesce(c, f"_{c}").alias(c) for c in key],
+        F.when(newer, F.col("_payload")).otherwise(F.col("payload")).alias("payload"),
+        F.when(~F.coalesce("_deleted", F.lit(False)), F.col("attributes")).alias("attributes"),
+        F.greatest("last_id", "_id").alias("last_id"),
+    )

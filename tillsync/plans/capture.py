@@ -8,9 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsync.functions.keys import per_source
-from tillsync.operators import capture, retention
-from tillsync.plans.outbound import store_tables
+from tillsync.functions.keys import line_key, per_source
+from tillsync.operators import capture
 from tillsync.schemas import OUTBOX_COLUMNS, POS_TABLES
 from tillsync.sources import read_table
 from tillsync.sources.tables import table_path
@@ -20,6 +19,8 @@ NOW = dt.datetime(2024, 4, 1)
 LINES = next(s for s in POS_TABLES if s.table == "ticketlines")
 TICKETS = next(s for s in POS_TABLES if s.table == "tickets")
 MIN_TICKETID = 100
+#: Database login that the sync itself writes with.
+SYNC_LOGIN = "APPSYNCSRV"
 
 ENTRY_COLUMNS = [c for c in OUTBOX_COLUMNS if c != "id"]
 
@@ -99,23 +100,12 @@ def run_capture(
     return out_dir
 
 
-def suppress_echo(spark: SparkSession, folder: str, now: dt.datetime = NOW) -> DataFrame:
-    """Capture that ignores the sync's own writes.
-
-    Snapshots carry no login, so the sync's own deletes -- the ticket lines
-    retention purges -- are applied to the baseline as well and dropped from the
-    captured changes; only changes made by the stores remain."""
-    journal = read_table(spark, folder, "outbox")
-    b = retention.retention_boundaries(journal, read_table(spark, folder, "payments"), NOW.date(), 30)
-    purged = retention.purge_rows(retention.purge_set(journal, b), store_tables(spark, folder))
-    own = purged.filter(F.col("table_name") == LINES.journal_name).select(
-        "source_id", F.col("key1_val").alias("ticket"), "line"
-    )
-    before, after = _snapshots(spark, folder)
-    after = after.join(own, ["source_id", "ticket", "line"], "left_anti")
-    changes = capture.compare_snapshots(before, after, LINES)
-    changes = capture.drop_own_writes(changes, own, ["source_id", "ticket", "line"], otype="D")
-    return capture.to_journal(changes, LINES, now).select(*ENTRY_COLUMNS)
+def suppress_echo(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket-line changes without the sync's own: those that the log of row writes
+    shows to come from applying or purging under the sync login."""
+    changes = _entries(*_snapshots(spark, folder), NOW).withColumn("line", line_key(F.col("key2_val")))
+    kept = capture.drop_logged_writes(changes, read_table(spark, folder, "writes"), SYNC_LOGIN)
+    return kept.select("source_id", F.col("key1_val").alias("ticket"), "line", "otype")
 
 
 def backfill_ticket_entries(
@@ -203,31 +193,15 @@ FROM tickets t WHERE t.ticketid > 100 AND EXISTS (SELECT 1 FROM receipts r WHERE
 """
 
 
-def _suppressed_sql() -> str:
-    from tillsync.plans.retention import _PURGE_SET_CTE, _PURGED_ROWS_CTE
-
-    return (
-        "WITH " + _PURGE_SET_CTE + "," + _PURGED_ROWS_CTE + """,
-own AS (SELECT source_id, key1_val AS ticket, line FROM rows WHERE table_name = 'APP.TICKETLINES'),
-aft AS (SELECT * FROM ticketlines a
-        WHERE NOT EXISTS (SELECT 1 FROM own o WHERE o.source_id = a.source_id AND o.ticket = a.ticket AND o.line = a.line)),
-ch AS (
-  SELECT a.source_id, a.ticket, a.line, 'I' AS otype FROM aft a
-    WHERE NOT EXISTS (SELECT 1 FROM ticketlines_prev b WHERE b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line)
-  UNION ALL
-  SELECT a.source_id, a.ticket, a.line, 'U' FROM aft a JOIN ticketlines_prev b
-    ON b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line
-    WHERE (a.product, a.attributesetinstance_id, a.units, a.price, a.taxid, a.attributes)
-          IS DISTINCT FROM (b.product, b.attributesetinstance_id, b.units, b.price, b.taxid, b.attributes)
-  UNION ALL
-  SELECT b.source_id, b.ticket, b.line, 'D' FROM ticketlines_prev b
-    WHERE NOT EXISTS (SELECT 1 FROM aft a WHERE b.source_id = a.source_id AND b.ticket = a.ticket AND b.line = a.line)
-      AND NOT EXISTS (SELECT 1 FROM own o WHERE o.source_id = b.source_id AND o.ticket = b.ticket AND o.line = b.line))
+# Per written row: whether its last write is a delete by the sync login, and whether all are that login's.
+LOGGED_WRITES_CTE = """
+w AS (SELECT source_id, table_name, key1_val, line, arg_max(upper(login) = 'APPSYNCSRV' AND otype = 'D', seq) AS purged,
+             bool_and(upper(login) = 'APPSYNCSRV') AS own FROM writes GROUP BY ALL)
 """
-        + _ENTRY_SELECT
-        + " FROM ch"
-    )
-
 
-# Captured ticket-line changes without the echoes of retention's own deletes.
-SUPPRESSED_CHANGES_SQL = _suppressed_sql()
+# Captured ticket-line changes without the sync's own.
+SUPPRESSED_CHANGES_SQL = "WITH " + _CHANGES_CTE + "," + LOGGED_WRITES_CTE + """
+SELECT ch.* FROM ch LEFT JOIN w ON w.source_id = ch.source_id AND w.table_name = 'APP.TICKETLINES'
+  AND w.key1_val = ch.ticket AND w.line = ch.line
+WHERE NOT coalesce(CASE ch.otype WHEN 'D' THEN w.purged ELSE w.own END, false)
+"""

@@ -2,9 +2,9 @@
 
 Poll, then store, then apply, each phase with its own budget; each runs even if
 the one before gave up, and apply sees what store just wrote. Requests go out in
-id order per source through ``send`` on the executors (``sources.publish.deliver``);
-the answers are written once, then classified, cut at the budget or at too many
-failures in a row, and applied to the journal. Each phase's journal is written
+id order per source through ``send`` on the executors (``sources.publish``), a failed
+one again until it succeeds or its source reaches the budget or too many failures in a
+row; the answers are written once, then classified and applied to the journal. Each phase's journal is written
 as a new version before the next phase reads it.
 """
 
@@ -22,8 +22,8 @@ from tillsync.operators import acks, inbox, payloads, queues
 from tillsync.plans.acks import inbox_run
 from tillsync.schemas import RESPONSES_SCHEMA
 from tillsync.sources.inbound import read_inbound
-from tillsync.sources.publish import deliver
-from tillsync.sources.resources import source_names, usable_names
+from tillsync.sources.publish import deliver, deliver_queue
+from tillsync.sources.resources import source_names, unusable_names, usable_names
 from tillsync.sources.storage import write_table, write_version
 
 
@@ -76,16 +76,20 @@ def sync_cycle(
 ) -> DataFrame:
     """Run the poll phase (when an inbox and products are given), then one store
     phase and one apply phase; returns the journal after both. The new inbox,
-    products and inbound receipts are written under ``out_dir``."""
-    names = per_source(usable_names(source_names(resources)))
+    products and inbound receipts are written under ``out_dir``, and so are the answers
+    of each phase and the ``unusable_sources``, which have no sync name to send under."""
+    named = source_names(resources)
+    write_table(unusable_names(named), out_dir, "unusable_sources")
+    names = per_source(usable_names(named))
     if inbox_df is not None and products is not None:
         polled = poll_phase(spark, names, send, out_dir, host, budget, max_failures)
         for name, df in inbox_run(read_inbound(polled), inbox_df, products, now, budget, max_failures).items():
             write_table(df, out_dir, name)
     store = queues.pending_store(journal, budget).join(names, "source_id", "left_semi")
-    hydrated = payloads.hydrate(store, tables, keep=tuple(store.columns)).join(names, "source_id")
+    store = spark.read.parquet(write_version(store, os.path.join(out_dir, "store_queue")))
+    hydrated = payloads.hydrate(store, payloads.rows_named(store, tables), keep=tuple(store.columns)).join(names, "source_id")
     requests = payloads.store_requests(hydrated, host, keep=("queue_pos",)).withColumnRenamed("queue_pos", "seq")
-    answers = deliver(requests.withColumn("seq", F.col("seq").cast("long")), send, os.path.join(out_dir, "store_responses"), "store")
+    answers = deliver_queue(requests, send, os.path.join(out_dir, "store_responses"), "store", budget, max_failures)
     stored = _phase(journal, acks.classify_acks(acks.parse_acks(answers)), budget, max_failures, now)
     write_version(stored, os.path.join(out_dir, "journal_after_store"))
     stored = spark.read.parquet(os.path.join(out_dir, "journal_after_store"))
@@ -94,7 +98,14 @@ def sync_cycle(
     apply_reqs = payloads.apply_requests(waiting, host).join(
         waiting.select("source_id", "id", F.col("queue_pos").cast("long").alias("seq")), ["source_id", "id"]
     )
-    answers = deliver(apply_reqs, send, os.path.join(out_dir, "apply_responses"), "apply")
+    answers = deliver_queue(apply_reqs, send, os.path.join(out_dir, "apply_responses"), "apply", budget, max_failures)
     applied = _phase(stored, acks.classify_acks(acks.parse_acks(answers)), budget, max_failures, now)
     write_version(applied, os.path.join(out_dir, "journal"))
     return spark.read.parquet(os.path.join(out_dir, "journal"))
+
+
+def delivery_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every store and apply request that a cycle kept in ``out_dir`` sent, in sending
+    order, and whether it succeeded."""
+    answers = spark.read.schema(RESPONSES_SCHEMA).parquet(*[os.path.join(out_dir, f"{phase}_responses") for phase in ("store", "apply")])
+    return acks.classify_acks(acks.parse_acks(answers)).select("source_id", "phase", "attempt_no", "id", "ok")
