@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.conftest import folder
 from tillsync.llm import bpe, fingerprints, language, licenses, mixture, near_text, near_vectors, quality, queries, url_rules, warc
-from tillsync.llm.license_texts import MIT, known_texts
+from tillsync.llm.license_texts import MIT, full_texts, known_texts
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -50,6 +50,14 @@ def test_licenses_are_found_whole_or_by_line(spark):
     assert {(r.doc_id, r.license, r.whole) for r in found.collect()} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_full_licenses_are_found(spark):
+    texts = full_texts()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0", "CC-BY-SA-4.0"} <= texts.keys()
+    rows = [*texts.items(), ("terms only", texts["Apache-2.0"].split("APPENDIX")[0]), ("none", texts["GPL-3.0"][:9000])]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), spark.createDataFrame(known_texts(), "license string, text string"))
+    assert {(r.doc_id, r.license) for r in found.filter("whole").collect()} == {("terms only", "Apache-2.0"), *((key, key) for key in texts)}
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [" ".join(words(i, 80)) for i in range(12)] + [None, "", "one", "\U0001f600 two three four"]
     texts.append(texts[0])

@@ -1,4 +1,12 @@
-"""Widely used licence texts and the notices that name a licence, as published."""
+"""Widely used licence texts and the notices that name a licence, as published.
+
+Long texts are in ``license_files``, a file for each licence; a file added there is known too.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -42,7 +50,21 @@ NAMES = {
 NOTICES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This software is released under {}."]
 
 
+def full_texts() -> dict[str, str]:
+    """The full text of each licence."""
+    files = resources.files("tillsync.llm").joinpath("license_files").iterdir()
+    return TEXTS | {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+
+
+def forms(text: str) -> list[str]:
+    """A full text and what is left of it without the advice around its terms."""
+    terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)\n", text)[0]
+    parts = re.split(r"\n={60,}\n", text)
+    return list(dict.fromkeys([text, terms, *parts[2:3]]))
+
+
 def known_texts() -> list[tuple[str, str]]:
     """(licence, text) of every full text and notice."""
+    texts = [(key, form) for key, text in full_texts().items() for form in forms(text)]
     notices = [(key, form.format(name)) for key, names in NAMES.items() for name in names for form in NOTICES]
-    return [*TEXTS.items(), *notices]
+    return [*texts, *notices]
