@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -58,6 +59,23 @@ def test_full_licenses_are_found(spark):
     assert {(r.doc_id, r.license) for r in found.filter("whole").collect()} == {("terms only", "Apache-2.0"), *((key, key) for key in texts)}
 
 
+def test_licenses_are_found_in_wrapped_files_with_titles(spark):
+    def wrapped(text, width):
+        # Paragraphs with a copyright statement keep their lines.
+        return "\n\n".join(p if "(C)" in p or "[yyyy]" in p else textwrap.fill(p, width, break_long_words=False) for p in text.split("\n\n"))
+
+    heads = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+    owners = ["Copyright (c) 2020, Some One\nAll rights reserved.", "Copyright The Some Authors", "(c) 2019-2021 Some One", "© Some One"]
+    rows = []
+    for key, text in full_texts().items():
+        for width in range(40, 100, 3):
+            head = f"{heads[key]}\n\n{owners[width % 4]}\n\n" if key in heads else ""
+            rows.append((f"{key} {width}", head + wrapped(text, width)))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string"), spark.createDataFrame(known_texts(), "license string, text string"))
+    got = {(r.doc_id, r.license) for r in found.filter("whole").collect()}
+    assert got == {(i, i.split()[0]) for i, _ in rows}
+
+
 def test_fingerprints_of_edited_texts(spark):
     texts = [" ".join(words(i, 80)) for i in range(12)] + [None, "", "one", "\U0001f600 two three four"]
     texts.append(texts[0])

@@ -28,6 +28,16 @@ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
 
 TEXTS = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2}
 
+#: Titles that files put above the texts published without one.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License"],
+}
+#: How many paragraphs the title of the other texts has, where it is not one.
+TITLE_PARAGRAPHS = {"CC0-1.0": 2}
+
 #: Names that notices use for each licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -58,13 +68,23 @@ def full_texts() -> dict[str, str]:
 
 def forms(text: str) -> list[str]:
     """A full text and what is left of it without the advice around its terms."""
-    terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)\n", text)[0]
+    end = "END OF TERMS AND CONDITIONS"
+    terms = text.split(end)[0]
     parts = re.split(r"\n={60,}\n", text)
-    return list(dict.fromkeys([text, terms, *parts[2:3]]))
+    return list(dict.fromkeys([text, terms, terms + end, *parts[2:3]] if end in text else [text, *parts[2:3]]))
+
+
+def titled(key: str, text: str) -> list[str]:
+    """A full text with and without its title, and with its conditions numbered or not where files do both."""
+    if key in TITLES:
+        bodies = [text, re.sub(r"(?m)^\d\. ", "", text)]
+        return [*bodies, *(f"{title}\n\n{body}" for title in TITLES[key] for body in bodies)]
+    paragraphs = re.split(r"\n\s*\n", text.strip())
+    return ["\n\n".join(paragraphs[n:]) for n in range(TITLE_PARAGRAPHS.get(key, 1) + 1)]
 
 
 def known_texts() -> list[tuple[str, str]]:
     """(licence, text) of every full text and notice."""
-    texts = [(key, form) for key, text in full_texts().items() for form in forms(text)]
+    texts = [(key, form) for key, text in full_texts().items() for part in forms(text) for form in titled(key, part)]
     notices = [(key, form.format(name)) for key, names in NAMES.items() for name in names for form in NOTICES]
     return [*texts, *notices]

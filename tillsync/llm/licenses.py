@@ -12,15 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line that only says who holds the copyright.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}©\n]*(?:copyright\b|©|\(c\)\s)[^\n]*$"
+#: Words that follow "copyright" or "(c)" within the sentences of licences, where a line may begin with either.
+WITHIN_TERMS = (
+    r"also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|licen[cs]es?|like|line|more|notices?|on|or|owners?|ownership"
+    r"|patent|permission|resulting|statement|the(?= software|\W*$)|then|those|treaty|under|you"
+)
+#: A line that only says who holds the copyright, or that all rights are reserved.
+COPYRIGHT_LINE = (
+    r"(?im)^[^\p{L}\p{N}©\n]*(?:©|(?:copyright\b|\(c\))[^\p{L}\p{N}\n]*+(?!(?:" + WITHIN_TERMS + r")\b)[\p{L}\p{N}]"
+    r"|all rights reserved(?=[^\p{L}\p{N}\n]*$))[^\n]*$"
+)
 #: Spellings that mean the same, after lower-casing.
 SPELLINGS = {
     r"licence": "license",
-    r"sub-license": "sublicense",
-    r"non-infringement": "noninfringement",
+    r"sub-\s*license": "sublicense",
+    r"non-\s*infringement": "noninfringement",
     r"https?://": "",
-    r"\bv(?:ersion|\.)? ?(?=\d)": "version ",
+    r"\bv(?:ersion|\.)?(\s*)(?=\d)": "version $1",
 }
 
 
