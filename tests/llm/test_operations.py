@@ -124,6 +124,21 @@ def test_mixture_reaches_targets(spark):
     assert sorted(mixture.mix(df.repartition(7)).collect(), key=lambda r: r.doc_id) == sorted(got, key=lambda r: r.doc_id)
 
 
+def test_mixture_fills_the_gap_that_a_long_document_leaves(spark):
+    # One document holds a third of its source; ids repeat or are missing in another one.
+    rows = [(i, "w " * 100, "a") for i in range(200)] + [(200, "w " * 10000, "a")]
+    rows += [(None if i % 50 == 0 else 1000 + i // 2, "w " * (i % 40 + 1), "b") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        got = mixture.mix(df, seed=seed, weights=(1, 1), total_share=0.4).collect()
+        for source in "ab":
+            taken, target = sum(r.taken for r in got if r.source == source), next(r.target for r in got if r.source == source)
+            assert abs(taken - target) <= 50
+        copies: dict = {}
+        for r in got:
+            assert copies.setdefault((r.source, r.doc_id), r.copies) == r.copies
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://x/ü\r\nX: 1", "é" * 60), (2, None, "é" * 60), (1, "http://y", "short"), (4, "http://y", "short"), (5, "u", None), (6, "u", "a\r\n\r\nb" * 50)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
