@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillsync.llm import bpe, language, mixture, near_text, quality
 from tillsync.llm.queries import table, tokenizer_path
@@ -30,10 +31,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality.score(docs, model, score_col="_score").filter(F.col("_score") >= LEAST_QUALITY).select(docs.columns)
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that no other row has: that of its file and its place there."""
+    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    files = files.withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    row = F.shiftleft("_number", 40) + F.col("_index")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, row.alias("_row"))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near-duplicates."""
-    classes = near_text.near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(classes, "doc_id", "left_semi")
+    """Keep one document of each class of near-duplicates: that with the smallest id, or
+    one without an id if none has any. Ids may be missing or repeated."""
+    rows = with_row(docs)
+    classes = near_text.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    return rows.join(classes.groupBy("class_id").agg(first.alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import folder
 from tillsync.llm import bpe, fingerprints, language, licenses, mixture, near_text, near_vectors, quality, queries, url_rules, warc
 from tillsync.llm.license_texts import MIT, full_texts, known_texts
@@ -139,6 +140,14 @@ def test_mixture_fills_the_gap_that_a_long_document_leaves(spark):
             assert copies.setdefault((r.source, r.doc_id), r.copies) == r.copies
 
 
+def test_one_of_each_with_missing_and_repeated_ids(spark, tmp_path):
+    a, b, c, d = (" ".join(words(seed, 60)) for seed in range(4))
+    rows = [(None, a), (None, b), (7, b), (5, c), (5, c), (5, d), (9, c + " end"), (None, None), (3, None)]
+    spark.createDataFrame([(i, t, "en", "s") for i, t in rows], DOCUMENTS).repartition(3).write.parquet(str(tmp_path / "docs"))
+    kept = corpus_pipeline.one_of_each(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted((str(i), str(t)) for i, t in [(None, a), (7, b), (5, c), (5, d), (None, None), (3, None)])
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://x/ü\r\nX: 1", "é" * 60), (2, None, "é" * 60), (1, "http://y", "short"), (4, "http://y", "short"), (5, "u", None), (6, "u", "a\r\n\r\nb" * 50)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
