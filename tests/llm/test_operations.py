@@ -148,6 +148,18 @@ def test_one_of_each_with_missing_and_repeated_ids(spark, tmp_path):
     assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted((str(i), str(t)) for i, t in [(None, a), (7, b), (5, c), (5, d), (None, None), (3, None)])
 
 
+def test_similar_short_texts_share_a_sketch():
+    r = np.random.default_rng(1)
+    for n in range(5, near_text.SHORT + 1):
+        for _ in range(1000):
+            keys = r.integers(0, 1 << 63, n + 1, dtype=np.uint64)
+            pairs = [(keys[:n], keys[: n - 1]), (keys[:n], np.delete(keys[:n], n // 2))]
+            pairs += [(keys[:n], keys[1:])] if n == near_text.SHORT else []
+            for a, b in pairs:
+                assert near_text.similarity(a, b) >= near_text.SIMILAR
+                assert np.intersect1d(near_text.sketches(a), near_text.sketches(b)).size
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://x/ü\r\nX: 1", "é" * 60), (2, None, "é" * 60), (1, "http://y", "short"), (4, "http://y", "short"), (5, "u", None), (6, "u", "a\r\n\r\nb" * 50)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")

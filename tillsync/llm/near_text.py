@@ -3,7 +3,9 @@
 A text is the sequence of its five-word shingles (lower case, letters and digits only).
 Repeated shingles are told apart by their occurrence number. Each of ``SKETCHES``
 hash functions keeps the ``KEPT`` smallest shingles in the order of the text, so two
-texts share a sketch only where they agree in words and in their order.
+texts share a sketch only where they agree in words and in their order. Texts of up to ``SHORT``
+shingles have further sketches, of all shingles and of all but one, so none of their
+similar pairs is missed.
 
 Texts that share a sketch are candidates. They are verified by a banded alignment: the
 longest chain of common shingles in the order of both texts, within the offset that
@@ -35,6 +37,8 @@ from tillsync.sources.storage import cut_lineage, new_run_dir, write_version
 SHINGLE = 5
 SKETCHES = 20
 KEPT = 4
+#: Up to so many shingles, similar texts are equal once each leaves out one at most.
+SHORT = 9
 SIMILAR = 0.8
 #: Counters that tell common shingles from rare ones; each task and the driver hold one set.
 COUNTERS = 1 << 18
@@ -86,7 +90,8 @@ def shingles(words: np.ndarray) -> np.ndarray:
 
 
 def sketches(keys: np.ndarray) -> np.ndarray:
-    """One value per hash function, from its smallest shingles in text order."""
+    """One value per hash function, from its smallest shingles in text order, and for short
+    texts one for all shingles and one for each that is left out."""
     if not len(keys):
         return np.zeros(0, np.int64)
     kept = min(KEPT, len(keys))
@@ -95,6 +100,13 @@ def sketches(keys: np.ndarray) -> np.ndarray:
     out = SEEDS.copy()
     for i in range(kept):
         out = mixed(out * MIX + keys[at[:, i]])
+    if len(keys) <= SHORT:
+        # Row i leaves out shingle i, the last row none.
+        whole = np.full(len(keys) + 1, len(keys), np.uint64)
+        whole[:-1] -= np.uint64(1)
+        for i in range(len(keys)):
+            whole = np.where(np.arange(len(whole)) == i, whole, mixed(whole * MIX + keys[i]))
+        out = np.r_[out, whole[len(keys) == 1 :]]
     return out.view(np.int64)
 
 
@@ -102,7 +114,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Share of the shingles of two texts that a banded alignment matches."""
     _, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     # Beyond this offset more shingles are unmatched than similar texts may have.
-    near = np.abs(left - right) <= (len(a) + len(b)) * (1 - SIMILAR) / (1 + SIMILAR)
+    near = np.abs(left - right) <= (len(a) + len(b)) * (1 - SIMILAR) / (1 + SIMILAR) + 1e-9
     chain = right[near][np.argsort(left[near])]
     matched = len(chain)
     if matched < SIMILAR / (1 + SIMILAR) * (len(a) + len(b)) - 1e-9:
