@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsync.llm import bpe, fingerprints, language, licenses, mixture, near_text, near_vectors, quality, url_rules, warc
+from tillsync.llm import bpe, fingerprints, language, licenses, mixture, near_text, near_vectors, packing, quality, source_audit, url_rules, warc
 from tillsync.llm.license_texts import known_texts
 from tillsync.sources.storage import new_run_dir
 from tillsync.sources.tables import table_path
@@ -107,3 +107,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the others and of its language."""
+    return source_audit.compare_sources(table(spark, folder, "documents"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of every document lie in training sequences of 1,024 ids."""
+    pieces = packing.pack(table(spark, folder, "documents"), tokenizer_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
