@@ -263,3 +263,17 @@ def test_empty_tables(spark, name):
         "similar_vectors": lambda: near_vectors.similar_vectors(vectors),
     }
     assert run[name]().count() == 0
+
+
+def test_long_texts_are_scored_in_stretches(monkeypatch):
+    texts = [" ".join(words(1, 3000)), "", "a", " ".join(words(2, 40)), "1 2"]
+    models = language.Models(["x", "y"], [language.fit_language([" ".join(words(s, 500, alphabet))]) for s, alphabet in ((3, "abcdefghij"), (4, "fghijklmno"))])
+    whole, lengths = models.entropies(texts)
+    monkeypatch.setattr(language, "STRETCH", 50)
+    parts, again = models.entropies(texts)
+    assert (lengths == again).all()
+    np.testing.assert_allclose(parts, whole)
+    # Each character by itself, given those before it.
+    codes, starts, _ = language.characters(texts)
+    at = starts[3] + np.arange(lengths[3])
+    np.testing.assert_allclose(whole[3], -models.log_probabilities(language.hashes(codes), at).mean(axis=0), rtol=1e-5)

@@ -17,7 +17,6 @@ import pickle
 import sys
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ ORDER = 4
 TEXTS_PER_LANGUAGE = 300
 #: Characters outside every model share this many equal parts of the reserved mass.
 UNSEEN_CHARACTERS = 4096
+#: Characters scored at once, so that memory does not grow with a text.
+STRETCH = 1 << 16
 #: Standard deviations above a language's usual cross-entropy at which a text is rejected.
 REJECT_AT = 6.0
 
@@ -146,12 +147,18 @@ class Models:
     def entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text in each language, and the characters scored."""
         codes, starts, lengths = characters(texts)
-        out = np.full((len(texts), len(self.languages)), np.inf)
-        if len(some := np.flatnonzero(lengths)):
-            grams = hashes(codes)
-            logs = self.log_probabilities(grams, spread(lengths[some], starts[some]))
-            sums = np.add.reduceat(logs, np.cumsum(lengths[some]) - lengths[some], axis=0, dtype=np.float64)
-            out[some] = -sums / lengths[some][:, None]
+        sums = np.zeros((len(texts), len(self.languages)))
+        for start in range(0, len(codes), STRETCH):
+            # The characters before a stretch are context for its first ones.
+            context = min(start, ORDER)
+            some = codes[start - context : start + STRETCH]
+            at = np.flatnonzero(some[context:] != PAD) + context
+            if len(at):
+                owner = np.searchsorted(starts, at + start - context, side="right") - 1
+                first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+                logs = self.log_probabilities(hashes(some), at)
+                sums[owner[first]] += np.add.reduceat(logs, first, axis=0, dtype=np.float64)
+        out = np.where(lengths[:, None] > 0, -sums / np.maximum(lengths, 1)[:, None], np.inf)
         return out, lengths
 
 
@@ -209,13 +216,12 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", key
     # A few hundred keys per language: small whatever the size of the corpus.
     sample = rows.join(F.broadcast(chosen), ["key", "lang"], "left_semi")
 
-    def learn(group: pd.DataFrame) -> pd.DataFrame:
-        texts = group.sort_values(["key", "text"])["text"].tolist()[:TEXTS_PER_LANGUAGE]
-        if not characters(texts)[2].any():
-            return pd.DataFrame({"lang": [], "model": []})
-        return pd.DataFrame({"lang": [group["lang"].iloc[0]], "model": [pickle.dumps(fit_and_calibrate(texts))]})
+    def learn(group: pa.Table) -> pa.Table:
+        texts = group.sort_by([("key", "ascending"), ("text", "ascending")])["text"].to_pylist()[:TEXTS_PER_LANGUAGE]
+        models = [pickle.dumps(fit_and_calibrate(texts))] if characters(texts)[2].any() else []
+        return pa.table({"lang": group["lang"][: len(models)], "model": pa.array(models, pa.binary())})
 
-    fitted = sample.groupBy("lang").applyInPandas(learn, "lang string, model binary").collect()
+    fitted = sample.groupBy("lang").applyInArrow(learn, "lang string, model binary").collect()
     return Identifier([(r["lang"], *pickle.loads(r["model"])) for r in fitted])
 
 
