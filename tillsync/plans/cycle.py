@@ -83,8 +83,7 @@ def sync_cycle(
     names = per_source(usable_names(named))
     if inbox_df is not None and products is not None:
         polled = poll_phase(spark, names, send, out_dir, host, budget, max_failures)
-        for name, df in inbox_run(read_inbound(polled), inbox_df, products, now, budget, max_failures).items():
-            write_table(df, out_dir, name)
+        inbox_run(read_inbound(polled), inbox_df, products, now, max_failures, out_dir)
     store = queues.pending_store(journal, budget).join(names, "source_id", "left_semi")
     store = spark.read.parquet(write_version(store, os.path.join(out_dir, "store_queue")))
     hydrated = payloads.hydrate(store, payloads.rows_named(store, tables), keep=tuple(store.columns)).join(names, "source_id")

@@ -8,6 +8,8 @@ or ``item``; items carry one change addressed to the polling source.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,17 @@ def readable_body(content_type, body):
     return F.when(ok, parse_object(body))
 
 
+def answered_item(content_type: str | None, body: str | None) -> bool | None:
+    """Whether one poll answer carries a change; None for errors and unreadable answers."""
+    if JSON_CONTENT_TYPE not in (content_type or ""):
+        return None
+    try:
+        answer = json.loads(body or "")
+        return None if answer.get("error") is not None else answer.get("item") is not None
+    except (ValueError, AttributeError):
+        return None
+
+
 def classify_polls(polls: DataFrame) -> DataFrame:
     """Classify poll attempts (one row per attempt) and extract their changes."""
     v = F.col("_v")

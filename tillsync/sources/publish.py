@@ -52,7 +52,8 @@ def read_published(spark: SparkSession, sink_dir: str) -> DataFrame:
     return df.select("source_id", "seq", "id", "request")
 
 
-def _ask(send: Callable[[str], tuple[str, str]], request: str) -> tuple[str | None, str]:
+def ask(send: Callable[[str], tuple[str, str]], request: str) -> tuple[str | None, str]:
+    """The answer to a request: its content type and body."""
     try:
         return send(request)
     except Exception as exc:
@@ -97,7 +98,7 @@ def deliver(
     raises is logged as an unreadable answer, which the acknowledgement rules
     count as a failed attempt.
     """
-    return _log_answers(requests, responses_dir, phase, lambda: lambda source, seq, request: [(seq, *_ask(send, request))])
+    return _log_answers(requests, responses_dir, phase, lambda: lambda source, seq, request: [(seq, *ask(send, request))])
 
 
 def answered_state(content_type: str | None, body: str | None) -> int | None:
@@ -132,7 +133,7 @@ def deliver_queue(
                 source, sent, failures = source_id, 0, 0
             waits = True
             while waits and sent < budget and failures < max_failures:
-                content_type, body = _ask(send, request)
+                content_type, body = ask(send, request)
                 state = answered_state(content_type, body)
                 waits = state is None or (phase == "apply" and state <= 0)
                 accepted = state == 1 or (phase == "store" and state == 0)
