@@ -19,7 +19,8 @@ from tillsync.operators import capture, payloads, replica
 from tillsync.plans.capture import LOGGED_WRITES_CTE, NOW, SYNC_LOGIN
 from tillsync.schemas import OUTBOX_COLUMNS, POS_STORE_TABLES, STATUS_APPLIED
 from tillsync.sources import read_table
-from tillsync.sources.storage import new_run_dir, write_table, write_version, written
+from tillsync.sources.claims import claim_ids
+from tillsync.sources.storage import cut_lineage, new_run_dir, write_table, write_version, written
 
 #: Journal names of the tables, each after those it refers to.
 PARENTS_FIRST = ["APP.CLOSEDCASH", "APP.RECEIPTS", "APP.TICKETS", "APP.TICKETLINES", "APP.PAYMENTS"]
@@ -37,30 +38,55 @@ def earlier(spark: SparkSession, folder: str, table: str) -> DataFrame:
     )
 
 
-def capture_tables(spark: SparkSession, folder: str, now: dt.datetime = NOW, out_dir: str | None = None) -> DataFrame:
-    """The numbered entries of a capture run over every tracked table, without the sync's
-    own writes. They, the journal with them appended and the new high-water marks are
-    written to ``out_dir`` (by default a new folder) as ``new_entries``, ``outbox`` and
-    ``high_water_marks``."""
-    out_dir = out_dir or new_run_dir(spark, "capture_tables")
+def captured_changes(spark: SparkSession, folder: str, now: dt.datetime) -> DataFrame:
+    """Entries, not yet numbered, for the changes of every tracked table, without the sync's
+    own writes."""
     changes = functools.reduce(DataFrame.unionByName, [
         capture.to_journal(capture.compare_snapshots(earlier(spark, folder, s.table), read_table(spark, folder, s.table), s), s, now)
         for s in POS_STORE_TABLES
     ])
     changes = changes.withColumn("line", line_key(F.col("key2_val")))
-    changes = capture.drop_logged_writes(changes, read_table(spark, folder, "writes"), SYNC_LOGIN)
+    return capture.drop_logged_writes(changes, read_table(spark, folder, "writes"), SYNC_LOGIN)
 
-    journal = read_table(spark, folder, "outbox")
-    numbered = capture.number_entries(changes, capture.high_water_marks(journal), capture.sale_order(PARENTS_FIRST))
+
+def number_and_append(changes: DataFrame, journal: DataFrame, marks: DataFrame, out_dir: str, claims_dir: str | None = None) -> DataFrame:
+    """Number ``changes`` after ``marks`` and append them to ``journal``.
+
+    Writes ``new_entries``, ``outbox`` and ``high_water_marks`` to ``out_dir`` and returns the new
+    entries. With ``claims_dir`` their ids are claimed there, so that no other run gives them
+    and none returns after a purge."""
+    if claims_dir is not None:
+        changes = cut_lineage(changes)
+        marks = claim_ids(changes, marks, claims_dir)
+    numbered = capture.number_entries(changes, marks, capture.sale_order(PARENTS_FIRST))
     new = written(numbered.select(*OUTBOX_COLUMNS), out_dir, "new_entries")
-    journal = written(entries_of(journal).select(*OUTBOX_COLUMNS).unionByName(new), out_dir, "outbox")
-    write_table(capture.high_water_marks(journal).select("source_id", "last_id"), out_dir, "high_water_marks")
-    return new.select(
-        "source_id", "id", "table_name", "otype", "key1_name", "key1_val", "key2_name", "key2_val", "created_at", "status", "attempts"
-    )
+    written(entries_of(journal).select(*OUTBOX_COLUMNS).unionByName(new), out_dir, "outbox")
+    last = new.groupBy("source_id").agg(F.max("id").alias("last_id")).unionByName(marks.select("source_id", "last_id"))
+    write_table(last.groupBy("source_id").agg(F.max("last_id").alias("last_id")), out_dir, "high_water_marks")
+    return new
+
+
+#: What reports of new entries show.
+NEW_ENTRY_COLUMNS = ["source_id", "id", "table_name", "otype", "key1_name", "key1_val", "key2_name", "key2_val", "created_at", "status", "attempts"]
+
+
+def capture_tables(
+    spark: SparkSession, folder: str, now: dt.datetime = NOW, out_dir: str | None = None, claims_dir: str | None = None
+) -> DataFrame:
+    """The numbered entries of a capture run over every tracked table, without the sync's
+    own writes. They, the journal with them appended and the new high-water marks are
+    written to ``out_dir`` (by default a new folder) as ``new_entries``, ``outbox`` and
+    ``high_water_marks``. Runs that share a ``claims_dir`` never give an id twice, even if they
+    run at once or the journal was purged in between."""
+    journal = read_table(spark, folder, "outbox")
+    changes = captured_changes(spark, folder, now)
+    new = number_and_append(changes, journal, capture.high_water_marks(journal), out_dir or new_run_dir(spark, "capture_tables"), claims_dir)
+    return new.select(*NEW_ENTRY_COLUMNS)
 
 
-def replicate_tables(spark: SparkSession, folder: str, now: dt.datetime = NOW, out_dir: str | None = None) -> DataFrame:
+def replicate_tables(
+    spark: SparkSession, folder: str, now: dt.datetime = NOW, out_dir: str | None = None, claims_dir: str | None = None
+) -> DataFrame:
     """Capture a day's changes, ship each with its row, and bring a replica that started
     as the earlier snapshots up to date from the shipped changes alone.
 
@@ -69,7 +95,7 @@ def replicate_tables(spark: SparkSession, folder: str, now: dt.datetime = NOW, o
     table; deleted rows stay with their last applied id and no payload), and the journal
     with the applied entries acknowledged in ``acknowledged/outbox``."""
     out_dir = out_dir or new_run_dir(spark, "replicate_tables")
-    capture_tables(spark, folder, now, out_dir)
+    capture_tables(spark, folder, now, out_dir, claims_dir)
     entries = read_table(spark, out_dir, "new_entries")
     current = {s.table: read_table(spark, folder, s.table) for s in POS_STORE_TABLES}
     rows = payloads.hydrate(
