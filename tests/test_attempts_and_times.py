@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 from tillsync.operators import acks, health
 
 
@@ -14,6 +18,28 @@ def test_attempt_numbers_need_not_start_at_one(spark):
     assert acks.kept_attempts(outcomes, acks.cut_attempts(outcomes)).count() == 2
 
 
+def test_a_log_cut_anywhere_has_one_cut_off(spark, monkeypatch):
+    r = random.Random(8)
+    rows = [(f"s{s}", "store", 3 * i, i, r.random() < 0.4) for s in range(40) for i in range(r.randint(1, 60))]
+    outcomes = spark.createDataFrame(rows, "source_id string, phase string, attempt_no long, id long, ok boolean")
+    monkeypatch.setattr(acks, "STRETCH", 25)
+    whole = sorted(acks.cut_attempts(outcomes, 30, 4).collect())
+    batches = [outcomes.filter(F.col("attempt_no").between(*b)) for b in ((0, 7), (8, 8), (9, 70), (71, 999))]
+    kept = None
+    for batch in batches:
+        new = acks.summarize_stretch(batch, 4)
+        kept = new if kept is None else acks.merge_stretches(kept.unionByName(new), 4)
+    assert sorted(acks.cut_of(kept, 30).collect()) == whole
+
+    for source, phase, n, total, reason in whole:
+        oks, failures, made = [ok for s, *_, ok in rows if s == source], 0, 0
+        while made < min(30, len(oks)) and failures < 4:
+            failures = 0 if oks[made] else failures + 1
+            made += 1
+        assert (n, total) == (made, len(oks))
+        assert reason == ("failures" if failures == 4 else "budget" if made == 30 else "input")
+
+
 def test_elapsed_time_over_a_clock_change(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")

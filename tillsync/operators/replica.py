@@ -63,10 +63,10 @@ def apply_staged(replica: DataFrame, current: DataFrame, entries: DataFrame, spe
         "source_id",
         F.col("key1_val").alias(k1),
         *([line_key(F.col("key2_val")).alias(k2)] if k2 else []),
-        "id",
+        F.col("id").alias("_entry"),
         "otype",
     )
-    last = named.groupBy(*keys).agg(F.max_by("otype", "id").alias("_op"), F.max("id").alias("_id"))
+    last = named.groupBy(*keys).agg(F.max_by("otype", "_entry").alias("_op"), F.max("_entry").alias("_id"))
     present = current.select(*keys).withColumn("_now", F.lit(True))
     decided = last.join(present, keys, "left")
     sets = F.col("_op").isin("I", "U") & F.col("_now").isNotNull()

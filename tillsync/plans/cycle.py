@@ -27,9 +27,9 @@ from tillsync.sources.resources import source_names, unusable_names, usable_name
 from tillsync.sources.storage import write_table, write_version
 
 
-def _phase(journal: DataFrame, outcomes: DataFrame, budget: int, max_failures: int, now: dt.datetime) -> DataFrame:
-    kept = acks.kept_attempts(outcomes, acks.cut_attempts(outcomes, budget, max_failures))
-    return acks.update_journal(journal, kept, now)
+def _phase(journal: DataFrame, answers: DataFrame, now: dt.datetime) -> DataFrame:
+    """The journal after a phase, whose limits were kept while sending."""
+    return acks.update_journal(journal, acks.classify_acks(acks.parse_acks(answers)), now)
 
 
 def poll_phase(
@@ -89,7 +89,7 @@ def sync_cycle(
     hydrated = payloads.hydrate(store, payloads.rows_named(store, tables), keep=tuple(store.columns)).join(names, "source_id")
     requests = payloads.store_requests(hydrated, host, keep=("queue_pos",)).withColumnRenamed("queue_pos", "seq")
     answers = deliver_queue(requests, send, os.path.join(out_dir, "store_responses"), "store", budget, max_failures)
-    stored = _phase(journal, acks.classify_acks(acks.parse_acks(answers)), budget, max_failures, now)
+    stored = _phase(journal, answers, now)
     write_version(stored, os.path.join(out_dir, "journal_after_store"))
     stored = spark.read.parquet(os.path.join(out_dir, "journal_after_store"))
 
@@ -98,7 +98,7 @@ def sync_cycle(
         waiting.select("source_id", "id", F.col("queue_pos").cast("long").alias("seq")), ["source_id", "id"]
     )
     answers = deliver_queue(apply_reqs, send, os.path.join(out_dir, "apply_responses"), "apply", budget, max_failures)
-    applied = _phase(stored, acks.classify_acks(acks.parse_acks(answers)), budget, max_failures, now)
+    applied = _phase(stored, answers, now)
     write_version(applied, os.path.join(out_dir, "journal"))
     return spark.read.parquet(os.path.join(out_dir, "journal"))
 
