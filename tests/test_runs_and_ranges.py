@@ -1,0 +1,79 @@
+"""Stream tables kept in levels, and seen attempt numbers kept as ranges."""
+
+from __future__ import annotations
+
+import glob
+import os
+import random
+import tempfile
+
+from pyspark.sql import functions as F
+
+from tillsync.operators import ranges
+from tillsync.streaming import versions
+
+
+def _bytes(folder: str) -> int:
+    return sum(os.path.getsize(f) for f in glob.glob(os.path.join(folder, "*.parquet")))
+
+
+def test_live_runs_cover_every_batch_once():
+    for batches in range(700):
+        covered = []
+        for level, end in versions.live_runs(batches):
+            covered += range(end - versions.FANOUT**level, end)
+        assert sorted(covered) == list(range(batches))
+
+
+def test_a_late_batch_writes_no_more_than_an_early_one(spark, monkeypatch):
+    monkeypatch.setattr(versions, "FANOUT", 3)
+    root = tempfile.mkdtemp(prefix="run-levels-")
+
+    def total(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch in range(11):
+        new = spark.range(batch * 1000, batch * 1000 + 1500).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n"))
+        versions.add_run(new.coalesce(1), root, batch, total)
+        if batch in (4, 8):  # the batch failed after it had written, and is repeated
+            versions.add_run(new.coalesce(1), root, batch, total)
+    assert versions.batches_done(spark, root) == 11
+    found = total(versions.read_runs(spark, root, new.schema, 11))
+    assert found.count() == 11_500
+    assert found.agg(F.sum("n")).first()[0] == 11 * 1500
+    assert _bytes(versions.run_path(root, 0, 11)) < 1.2 * _bytes(versions.run_path(root, 0, 2))
+
+
+def test_ranges_hold_exactly_the_numbers_seen(spark):
+    rng = random.Random(5)
+    numbers = rng.sample(range(1, 12_000), 9_000)
+    seen, known = set(), None
+    for i in range(0, 9_000, 3_000):
+        # Each part repeats numbers of the one before, as a resent file does.
+        part = numbers[max(0, i - 500) : i + 3_000] + numbers[i : i + 10]
+        rows = spark.createDataFrame([("a", n) for n in part], "source_id string, n long")
+        new = rows.distinct() if known is None else ranges.not_in_ranges(rows.distinct(), known, "n")
+        assert {r.n for r in new.collect()} == set(part) - seen
+        added = ranges.ranges_of(new, ["source_id"], "n")
+        merged = ranges.merge_ranges(added if known is None else known.unionByName(added))
+        known = spark.createDataFrame(merged.collect(), merged.schema)
+        seen |= set(part)
+    held = [n for r in known.collect() for a, b in r.ranges for n in range(a, b + 1)]
+    assert len(held) == len(seen) and set(held) == seen
+
+
+def test_a_log_without_gaps_needs_one_range_a_block(spark):
+    log = spark.range(1, 50_001).select(F.lit("a").alias("source_id"), F.col("id").alias("n"), F.pmod(F.xxhash64("id"), F.lit(4)).alias("part"))
+    parts = [ranges.ranges_of(log.filter(F.col("part") == p), ["source_id"], "n") for p in range(4)]
+    whole = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    rows = ranges.merge_ranges(whole).collect()
+    assert len(rows) == 50_000 // ranges.BLOCK + 1
+    assert all(len(r.ranges) == 1 for r in rows)
+
+
+def test_empty_sets_and_null_numbers(spark):
+    rows = spark.createDataFrame([("a", None), ("a", 3), (None, 3)], "source_id string, n long")
+    none = ranges.ranges_of(rows.limit(0), ["source_id"], "n")
+    assert ranges.merge_ranges(none).count() == 0
+    assert ranges.not_in_ranges(rows, none, "n").count() == 3
+    assert [r.ranges for r in ranges.ranges_of(rows.filter("source_id = 'a'"), ["source_id"], "n").collect()] == [[(3, 3)]]

@@ -1,0 +1,51 @@
+"""Sets of whole numbers kept as ranges, to know which numbers of a log were seen before.
+
+Numbers are taken in blocks of ``BLOCK``. A block without gaps is one range, so a log that
+is numbered without gaps needs one short row for each block, whatever order its rows came in.
+The columns are those of the group, ``block`` and ``ranges``, an array of (first, last).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Numbers of one block. A task handles a block at a time, however long the log of a group is.
+BLOCK = 4096
+
+
+def _block(number: str) -> Column:
+    return F.floor(F.col(number) / BLOCK)
+
+
+def _joined(blocks: DataFrame) -> DataFrame:
+    """Join neighbouring ranges. They must be sorted and must not overlap."""
+    r = F.col("ranges")
+    starts = F.filter(r, lambda x, i: (i == 0) | (F.get(r, i - 1)["last"] < x["first"] - 1))
+    ends = F.filter(r, lambda x, i: (i == F.size(r) - 1) | (F.get(r, i + 1)["first"] > x["last"] + 1))
+    pair = F.zip_with(starts, ends, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last")))
+    return blocks.withColumn("ranges", pair)
+
+
+def ranges_of(rows: DataFrame, group_cols: list[str], number: str) -> DataFrame:
+    """The set of ``number`` values of each group. Repeated values count once, NULL is left out."""
+    numbers = F.array_sort(F.collect_set(F.col(number).cast("long")))
+    single = F.transform(numbers, lambda x: F.struct(x.alias("first"), x.alias("last")))
+    filled = rows.filter(F.col(number).isNotNull())
+    return _joined(filled.groupBy(*group_cols, _block(number).alias("block")).agg(single.alias("ranges")))
+
+
+def merge_ranges(sets: DataFrame) -> DataFrame:
+    """One set for each group from several that have no number in common."""
+    group = [c for c in sets.columns if c != "ranges"]
+    return _joined(sets.groupBy(*group).agg(F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges")))
+
+
+def not_in_ranges(rows: DataFrame, known: DataFrame, number: str) -> DataFrame:
+    """The rows whose ``number`` is not in the set of their group. ``known`` holds each group
+    and block once."""
+    group = [c for c in known.columns if c not in ("block", "ranges")]
+    sets = known.withColumnsRenamed({"block": "_block", "ranges": "_ranges"})
+    inside = F.exists("_ranges", lambda r: F.col(number).between(r["first"], r["last"]))
+    joined = rows.withColumn("_block", _block(number)).join(sets, [*group, "_block"], "left")
+    return joined.filter(~F.coalesce(inside, F.lit(False))).select(*rows.columns)
