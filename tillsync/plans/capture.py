@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsync.functions.keys import line_key, per_source
-from tillsync.operators import capture
+from tillsync.operators import capture, digests
 from tillsync.schemas import OUTBOX_COLUMNS, POS_TABLES
 from tillsync.sources import read_table
 from tillsync.sources.tables import table_path
@@ -76,13 +76,23 @@ def capture_ticketlines(spark: SparkSession, folder: str, now: dt.datetime = NOW
 
 def run_capture(
     spark: SparkSession, journal_path: str, before_path: str, after_path: str, out_dir: str,
-    marks_path: str | None = None, now: dt.datetime = NOW,
+    marks_path: str | None = None, now: dt.datetime = NOW, digests_path: str | None = None, keep_digests: bool = False,
 ) -> str:
     """Run a capture for good: read both snapshots with their own schemas, append
     the entries to the journal and write the new journal and the high-water marks
-    (which outlive purges, so ids are never reused) under ``out_dir``."""
+    (which outlive purges, so ids are never reused) under ``out_dir``.
+
+    ``keep_digests`` also writes ``ticketline_digests`` of the later snapshot there. The next
+    run takes them as ``digests_path`` and joins only ranges of lines that changed."""
     journal = spark.read.parquet(journal_path)
-    new = _entries(spark.read.parquet(before_path), spark.read.parquet(after_path), now)
+    before, after = spark.read.parquet(before_path), spark.read.parquet(after_path)
+    if keep_digests or digests_path:
+        kept = written(digests.digest_ranges(after, LINES), out_dir, "ticketline_digests")
+    if digests_path:
+        changes = digests.compare_digested(before, after, spark.read.parquet(digests_path), kept, LINES)
+        new = capture.to_journal(changes, LINES, now)
+    else:
+        new = _entries(before, after, now)
     marks = capture.high_water_marks(journal).select("source_id", "last_id")
     if marks_path is not None:
         marks = marks.unionByName(spark.read.parquet(marks_path).select("source_id", "last_id")).groupBy(
@@ -90,9 +100,9 @@ def run_capture(
         ).agg(F.max("last_id").alias("last_id"))
     out = capture.append_journal(journal, new, marks)
     write_table(out, out_dir, "outbox")
-    written = read_table(spark, out_dir, "outbox")
+    appended = read_table(spark, out_dir, "outbox")
     write_table(
-        capture.high_water_marks(written).select("source_id", "last_id").unionByName(marks)
+        capture.high_water_marks(appended).select("source_id", "last_id").unionByName(marks)
         .groupBy("source_id").agg(F.max("last_id").alias("last_id")),
         out_dir,
         "high_water_marks",
