@@ -8,6 +8,7 @@ import random
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -253,6 +254,17 @@ def test_tokens_equal_the_tokenizers_library(spark):
         assert got[i].ids == library.encode(t or "", add_special_tokens=False).ids and got[i].decoded == (t or "")
 
 
+def test_long_words_equal_the_tokenizers_library(monkeypatch):
+    r, library, vocabulary = random.Random(3), Tokenizer.from_file(TOKENIZER), bpe.Vocabulary(TOKENIZER)
+    texts = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=320_000)), "a" * 9001, "abab" * 3000, "\u65e5\u672c\u8a9e" * 2000]
+    encode = bpe.Encoder(vocabulary)
+    assert encode(pa.array([*texts, "a b"]))[0].to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in [*texts, "a b"]]
+    # The same way for words of any length.
+    monkeypatch.setattr(bpe, "LONG_WORD", 0)
+    short = [*words(4, 300, "aaabenrst"), "x", "aaa", "'s"]
+    assert [vocabulary.merge_long(w.encode()).tolist() for w in short] == [library.encode(w, add_special_tokens=False).ids for w in short]
+
+
 @pytest.mark.parametrize("name", ["near_duplicates", "mix", "compare_edited", "similar_vectors"])
 def test_empty_tables(spark, name):
     documents, vectors = spark.createDataFrame([], DOCUMENTS), spark.createDataFrame([], "vec_id long, embedding array<float>, label int")

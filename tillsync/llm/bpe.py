@@ -5,11 +5,16 @@ each round looks up all adjacent pairs by binary search in the sorted merge tabl
 and joins the pair of lowest rank in every word. Words met before come from a
 bounded store.
 
+A very long word would need a round over all of it for each of thousands of ranks. Such
+words are merged in the same order through an index of pairs by rank, and only pairs next
+to a join are looked up again.
+
 A null text is encoded and decoded as the empty text.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 from itertools import chain
 
@@ -26,8 +31,10 @@ WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Words whose ids a task keeps at hand, about.
-STORED_WORDS = 1 << 18
+#: Words whose ids a task keeps at hand, about, and the ids that they may have in all.
+STORED_WORDS, STORED_IDS = 1 << 18, 1 << 21
+#: Words of more bytes are merged one at a time.
+LONG_WORD = 4096
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -63,16 +70,59 @@ class Vocabulary:
         self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols, ``NO_RANK`` if they are never joined."""
+        keys = left << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == keys, self.ranks[place], NO_RANK)
+
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one word. Of two places that are joined, the left one stays."""
+        size = len(word)
+        # Place ``size`` lies after the last byte and before the first one.
+        symbols = np.r_[self.of_byte[np.frombuffer(word, np.uint8)], 0]
+        after, before = np.r_[1 : size + 1, size], np.r_[size, 0:size]
+        rank, stays = np.full(size + 1, NO_RANK), np.ones(size + 1, bool)
+        places_of: dict[int, list[np.ndarray]] = {}
+        waiting: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            rank[at] = np.where(after[at] < size, self.rank_of(symbols[at], symbols[after[at]]), NO_RANK)
+            at = at[rank[at] != NO_RANK]
+            at = at[np.argsort(rank[at], kind="stable")]
+            ranks, starts = np.unique(rank[at], return_index=True)
+            for r, places in zip(ranks.tolist(), np.split(at, starts[1:]), strict=False):
+                if r not in places_of:
+                    places_of[r] = []
+                    heapq.heappush(waiting, r)
+                places_of[r].append(places)
+
+        look_up(np.arange(size))
+        while waiting:
+            lowest = heapq.heappop(waiting)
+            at = np.unique(np.concatenate(places_of.pop(lowest)))
+            at = at[rank[at] == lowest]
+            if len(at):
+                at = at[every_second(after[at[:-1]] == at[1:])]
+                gone = after[at]
+                symbols[at] = self.joined[lowest]
+                after[at] = after[gone]
+                before[after[at]] = at
+                rank[gone], stays[gone] = NO_RANK, False
+                left = before[at]
+                look_up(np.union1d(at, left[left < size]))
+        return symbols[:size][stays[:size]]
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in one array, and the number of tokens of each."""
-        symbols = self.of_byte[np.frombuffer(b"".join(words), np.uint8)]
-        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        ids, counts, active = [], [], np.ones(len(words), bool)
+        long = {i: self.merge_long(w) for i, w in enumerate(words) if len(w) > LONG_WORD}
+        ids = [(np.full(len(found), i), found) for i, found in long.items()]
+        short = [b"" if i in long else w for i, w in enumerate(words)]
+        symbols = self.of_byte[np.frombuffer(b"".join(short), np.uint8)]
+        owner = np.repeat(np.arange(len(short)), np.fromiter(map(len, short), np.int64, len(short)))
         while len(symbols):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
             rank = np.full(len(symbols), NO_RANK)
-            rank[:-1] = np.where((self.pairs[place] == keys) & (owner[:-1] == owner[1:]), self.ranks[place], NO_RANK)
+            rank[:-1] = np.where(owner[:-1] == owner[1:], self.rank_of(symbols[:-1], symbols[1:]), NO_RANK)
             first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             lowest = np.minimum.reduceat(rank, first)
             sizes = np.diff(np.r_[first, len(symbols)])
@@ -80,20 +130,24 @@ class Vocabulary:
             done = np.repeat(lowest == NO_RANK, sizes)
             ids.append((owner[done], symbols[done]))
             active = ~done
-            hit = (rank == np.repeat(lowest, sizes)) & active
-            # In a run of one repeated symbol every second pair is joined, from the left.
-            at = np.flatnonzero(hit)
+            at = np.flatnonzero((rank == np.repeat(lowest, sizes)) & active)
             if len(at):
-                run = np.maximum.accumulate(np.where(np.r_[True, np.diff(at) != 1], np.arange(len(at)), 0))
-                at = at[(np.arange(len(at)) - run) % 2 == 0]
+                at = at[every_second(np.diff(at) == 1)]
                 symbols[at] = self.joined[rank[at]]
                 active[at + 1] = False
             symbols, owner = symbols[active], owner[active]
         owners = np.concatenate([o for o, _ in ids]) if ids else np.zeros(0, np.int64)
         flat = np.concatenate([s for _, s in ids]) if ids else np.zeros(0, np.int64)
         order = np.argsort(owners, kind="stable")
-        counts = np.bincount(owners, minlength=len(words))
-        return flat[order], counts
+        return flat[order], np.bincount(owners, minlength=len(words))
+
+
+def every_second(touches: np.ndarray) -> np.ndarray:
+    """Which pairs to join, where ``touches`` tells whether a pair ends where the next one
+    starts: in a run of one repeated symbol every second pair, from the left."""
+    n = np.arange(len(touches) + 1)
+    run = np.maximum.accumulate(np.where(np.r_[False, touches], 0, n))
+    return (n - run) % 2 == 0
 
 
 class Encoder:
@@ -123,7 +177,7 @@ class Encoder:
         return [w for i, p in enumerate(parts) for w in ([(p,)] if i % 2 else self.split(p))]
 
     def __call__(self, column: pa.Array) -> list[pa.Array]:
-        if len(self.known) > STORED_WORDS:
+        if len(self.known) > STORED_WORDS or len(self.ids) > STORED_IDS:
             self.forget()
         texts = [self.words(t) if t else [] for t in column.to_pylist()]
         new = list(set().union(*texts).difference(self.known))
