@@ -47,6 +47,24 @@ def test_url_rules_match_a_plain_search(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got} == {i: plain(u) for i, u in enumerate(urls)}
 
 
+def test_urls_of_a_busy_host_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "SLICE_ROWS", 100)
+    rules = spark.createDataFrame([("org", "/", "allow"), ("org", "/5", "block")], "host string, path string, verdict string")
+    urls = spark.range(2000).select(F.lit("org").alias("below"), F.lit("a.org").alias("_host"), F.concat(F.lit("/"), "id").alias("_path"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        dealt = url_rules.deal(urls, url_rules.turning_points(rules)).filter("_host is not null")
+        tasks = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(tasks) == 2000 and len(tasks) > 3 and max(tasks) < 1000
+    judged = url_rules.judge(urls.select(F.concat(F.lit("http://a.org"), "_path").alias("url")), rules)
+    assert judged.filter("verdict = 'block'").count() == 1 + 10 + 100
+    assert url_rules.judge(judged.select("url"), rules.limit(0)).filter("verdict = 'allow' and rule is null").count() == 2000
+    assert url_rules.judge(judged.select("url").limit(0), rules).count() == 0
+
+
 def test_licenses_are_found_whole_or_by_line(spark):
     rows = [(1, "Copyright (c) 2020 Someone\n" + MIT.upper()), (2, "Some text.\nReleased under the MIT Licence!"), (3, MIT[:500]), (4, None), (5, ""), (6, "not released under the MIT License here")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame(known_texts(), "license string, text string"))

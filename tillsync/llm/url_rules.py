@@ -63,6 +63,21 @@ def turning_points(rules: DataFrame) -> DataFrame:
     return asked.select("below", "at", F.struct(top.alias("rule")).alias("top"))
 
 
+def deal(urls: DataFrame, points: DataFrame) -> DataFrame:
+    """Urls (``below``, ``_host``, ``_path``) and turning points in one frame, in which each
+    slice of a host lies in a task of its own."""
+    counts = urls.groupBy("below").agg(F.count("*").alias("urls"))
+    turns = points.groupBy("below").agg(F.count("*").alias("turns"))
+    slices = F.ceil(F.col("urls") / F.greatest("turns", F.lit(SLICE_ROWS))).cast("int")
+    slices = counts.join(turns, "below").select("below", slices.alias("slices"))
+    urls = urls.join(slices, "below").withColumn("slice", F.pmod(F.xxhash64("_host", "_path"), F.col("slices")).cast("int"))
+    urls = urls.select("below", "slice", F.col("_path").cast("binary").alias("at"), F.lit(None).cast(points.schema["top"].dataType).alias("top"), "_host", "_path")
+    points = points.join(slices, "below").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    points = points.select("below", "slice", "at", "top", F.lit(None).cast("string").alias("_host"), F.lit(None).cast("string").alias("_path"))
+    # The joins left both dealt by host alone, which a window by slice would accept.
+    return urls.union(points).repartition("below", "slice")
+
+
 def judge(df: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` (host and path of the rule that decides, else null)
     and ``verdict`` to every row.
@@ -80,17 +95,9 @@ def judge(df: DataFrame, rules: DataFrame, url_col: str = "url", default: str =
     urls = df.select("_host", "_path").distinct().withColumn("below", F.explode(hosts))
     urls = urls.join(points.select("below").distinct(), "below", "left_semi")
 
-    counts = urls.groupBy("below").agg(F.count("*").alias("urls"))
-    turns = points.groupBy("below").agg(F.count("*").alias("turns"))
-    slices = F.ceil(F.col("urls") / F.greatest("turns", F.lit(SLICE_ROWS))).cast("int")
-    slices = counts.join(turns, "below").select("below", slices.alias("slices"))
-    urls = urls.join(slices, "below").withColumn("slice", F.pmod(F.xxhash64("_host", "_path"), F.col("slices")).cast("int"))
-    urls = urls.select("below", "slice", F.col("_path").cast("binary").alias("at"), F.lit(None).cast(points.schema["top"].dataType).alias("top"), "_host", "_path")
-    points = points.join(slices, "below").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    points = points.select("below", "slice", "at", "top", F.lit(None).cast("string").alias("_host"), F.lit(None).cast("string").alias("_path"))
-
+    dealt = deal(urls, points)
     sweep = Window.partitionBy("below", "slice").orderBy("at", F.col("_path").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    swept = urls.union(points).withColumn("top", F.last("top", ignorenulls=True).over(sweep))
+    swept = dealt.withColumn("top", F.last("top", ignorenulls=True).over(sweep))
     found = swept.filter("_host is not null and top.rule is not null").select("_host", "_path", F.length("below").alias("n"), "top.rule.*")
     best = found.groupBy("_host", "_path").agg(F.max(F.struct("n", "size", "rule", "verdict")).alias("best"))
     out = df.join(best, ["_host", "_path"], "left")
