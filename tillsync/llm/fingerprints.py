@@ -72,7 +72,8 @@ def with_next(df: DataFrame, key_col: str, text_col: str) -> tuple[DataFrame, Wi
     and give the window that it was read in.
 
     Rows are dealt into ranges of keys, each of which also borrows the first row of the
-    range after it. Borrowed rows are marked and stay in the frame. A null key comes first.
+    range after it. Borrowed rows are marked and stay in the frame. Keys are whole numbers; a
+    null key comes first, and rows with the same key follow each other by text.
     """
     df = df.withColumn("_key", F.coalesce(F.col(key_col).cast("long"), F.lit(-(1 << 63))))
     key = F.col("_key")
@@ -88,14 +89,14 @@ def with_next(df: DataFrame, key_col: str, text_col: str) -> tuple[DataFrame, Wi
         lent = F.create_map(*[F.lit(x).cast(t) for pair in lender.items() for x, t in zip(pair, ("long", "int"), strict=True)])[key]
     copies = F.array(F.struct(part.alias("_part"), F.lit(False).alias("_borrowed")), F.struct(lent.alias("_part"), F.lit(True).alias("_borrowed")))
     dealt = df.select("*", F.inline(copies)).filter("_part is not null")
-    order = Window.partitionBy("_part").orderBy("_borrowed", "_key")
+    order = Window.partitionBy("_part").orderBy("_borrowed", "_key", text_col)
     return dealt.withColumn("_next", F.lead(text_col).over(order)), order
 
 
 def compare_edited(df: DataFrame, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text, and the same text with its last quarter replaced by the
     beginning of the next one, and tell how alike a text is to its edited form and to
-    the next text. Rows with the same key follow each other in any order."""
+    the next text. Rows with the same key follow each other by text."""
     rows = df.select(F.col(key_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     rows, order = with_next(rows, key_col, "_text")
     rows = rows.withColumn("_own", anchors(F.col("_text"))).withColumn("_after", F.lead("_own").over(order)).filter("not _borrowed")
