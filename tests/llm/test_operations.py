@@ -110,6 +110,13 @@ def test_fingerprints_of_edited_texts(spark):
     assert got[0].fingerprint == got[16].fingerprint and got[16].near_next == 1.0
 
 
+def test_fingerprints_of_repeated_ids_do_not_depend_on_the_partitions(spark):
+    rows = [(i // 4, " ".join(words(i, 30))) for i in range(60)] + [(None, "a b"), (None, "c d")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    first, second = ([tuple(r) for r in fingerprints.compare_edited(t).collect()] for t in (df.repartition(7), df.orderBy(F.rand(2)).coalesce(1)))
+    assert len(first) == 62 and sorted(first, key=str) == sorted(second, key=str)
+
+
 def test_quality_on_held_out_documents(spark):
     scored = queries.document_quality(spark, folder("sf0.1"))
     labels = queries.table(spark, folder("sf0.1"), "labels")
@@ -182,14 +189,29 @@ def test_similar_short_texts_share_a_sketch():
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://x/ü\r\nX: 1", "é" * 60), (2, None, "é" * 60), (1, "http://y", "short"), (4, "http://y", "short"), (5, "u", None), (6, "u", "a\r\n\r\nb" * 50)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
-    index = warc.write_archives(df, str(tmp_path / "w"))
-    got = {int(r.key): r for r in warc.summarize(warc.read_records(index, str(tmp_path / "w"))).collect()}
+    at = str(tmp_path / "w")
+    index = warc.write_archives(df, at)
+    got = {int(r.key): r for r in warc.summarize(warc.read_records(index, at), at).collect()}
     for i, _, html in rows:
         payload = (html or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {3: "2"}
 
 
+def test_archives_of_odd_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "SPLIT_BYTES", 1 << 10)
+    page = "".join(words(1, 50_000))
+    rows = [(1, "u", page), (1, "u", page), (None, "u", page), (2, None, page), (None, None, None)]
+    held = [("1", len(page), None), ("1", len(page), None), (None, len(page), None), ("2", len(page), "1"), (None, 0, None)]
+    for name, table, expected in (("none", [], []), ("odd", rows, held)):
+        at = str(tmp_path / name)
+        records = warc.read_records(warc.write_archives(spark.createDataFrame(table, "page_id long, url string, html string"), at), at)
+        if table:  # a task for every so many bytes, however few rows the index has
+            assert records.rdd.getNumPartitions() > 50
+        got = [(r.key, r.payload_bytes, r.refers_to) for r in warc.summarize(records, at).collect()]
+        assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_languages_of_held_out_documents(spark):
     found = queries.document_languages(spark, folder("sf0.01")).filter("held_out")
     documents = queries.table(spark, folder("sf0.01"), "documents").filter("lang is not null")

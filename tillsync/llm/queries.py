@@ -85,7 +85,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and tell what the archives hold, read back record by record."""
     archives = new_run_dir(spark, "archives")
     index = warc.write_archives(table(spark, folder, "pages"), archives)
-    held = warc.summarize(warc.read_records(index, archives))
+    held = warc.summarize(warc.read_records(index, archives), archives)
     return held.select(
         F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )

@@ -29,8 +29,8 @@ from tillsync.sources.storage import write_version
 LEAST_SHARED_BYTES = 100
 #: Records at most so far apart are fetched together, up to so many bytes.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
-#: Part of an archive whose records one task reads.
-SPLIT_BYTES = 64 << 20
+#: Part of an archive, compressed, whose records one task reads.
+SPLIT_BYTES = 16 << 20
 
 INDEX = "key string, url string, archive string, offset long, length long, digest string, record_type string, refers_to string"
 RECORD = "key string, record_type string, refers_to string, payload binary"
@@ -115,7 +115,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Key, type, key referred to and payload of the records that ``index`` lists."""
     places = index.select("archive", "offset", "length")
     split = F.floor(F.col("offset") / SPLIT_BYTES)
-    places = places.repartition("archive", split).sortWithinPartitions("archive", "offset")
+    # Index rows are small however much they stand for, so the bytes set the number of tasks.
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // SPLIT_BYTES
+    places = places.repartition(tasks, "archive", split).sortWithinPartitions("archive", "offset")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = fs.FileSystem.from_uri(folder)
@@ -144,10 +146,11 @@ def joined_reads(places: Iterator[tuple[str, int, int]]) -> Iterator[tuple[str,
         yield now
 
 
-def summarize(records: DataFrame) -> DataFrame:
+def summarize(records: DataFrame, folder: str) -> DataFrame:
     """Size and digest of the full payload of each record; a revisit's are those of the
-    record it refers to."""
+    record it refers to. They are written to ``folder`` first, so that archives are read once."""
     own = records.select("key", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("digest"))
+    own = records.sparkSession.read.parquet(write_version(own, f"{folder}/summary"))
     responses = own.filter("refers_to is null")
     first = responses.select(F.col("key").alias("refers_to"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"))
     revisits = own.filter("refers_to is not null").select("key", "record_type", "refers_to").join(first.dropDuplicates(["refers_to"]), "refers_to", "left")
