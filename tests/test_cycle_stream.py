@@ -120,3 +120,17 @@ def test_a_blocked_queue_is_tried_again_after_a_while(spark):
     tried = [r["id"] for r in log.filter("phase = 'apply'").orderBy("attempt_no").collect()]
     assert tried[:7] == [6, 7, 7, 7, 7, 7, 7]
     assert [r["id"] for r in log.filter("phase = 'store'").orderBy("attempt_no").collect()] == [6, 6, 7, 8]
+
+
+def test_a_send_function_may_carry_much_data(spark):
+    root = tempfile.mkdtemp(prefix="run-cycle-")
+    spark.createDataFrame([("a", None, None, "{}", None)], cycle.REQUESTS).write.parquet(os.path.join(root, "requests", "1"))
+    # Made up for the test: 3 MB that the function needs for its answer.
+    data = "x" * 3_000_000
+
+    def send(request):
+        return "application/json", json.dumps({"error": None, "item": None, "size": len(data)})
+
+    answers = os.path.join(root, "answers")
+    cycle.start_delivery(cycle.read_requests(spark, root), send, answers, os.path.join(root, "checkpoint"), 50, 3).awaitTermination()
+    assert [json.loads(r["body"])["size"] for r in spark.read.parquet(answers).collect()] == [3_000_000]

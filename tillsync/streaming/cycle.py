@@ -15,9 +15,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -38,6 +40,27 @@ REQUESTS = "source_id string, id long, status int, store string, apply string"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+class SharedSend:
+    """A send function of any size, broadcast to the tasks.
+
+    Spark also loads a stateful processor where no broadcast is at hand, to see which state it
+    has. So the broadcast is looked up at the first request. Each task has a copy of its own."""
+
+    def __init__(self, spark: SparkSession, send: Callable[[str], tuple[str, str]]):
+        self.shared, self.send = spark.sparkContext.broadcast(cloudpickle.dumps(send)), None
+
+    def __getstate__(self) -> bytes:
+        return pickle.dumps(self.shared)
+
+    def __setstate__(self, reference: bytes) -> None:
+        self.reference, self.send = reference, None
+
+    def __call__(self, request: str) -> tuple[str, str]:
+        if self.send is None:
+            self.send = pickle.loads(pickle.loads(self.reference).value)
+        return self.send(request)
+
+
 class SourceCycle(StatefulProcessor):
     """One source's part of the cycle.
 
@@ -152,7 +175,7 @@ def start_delivery(
     conf.set(provider, ROCKSDB)
     try:
         answers = requests.groupBy("source_id").transformWithState(
-            SourceCycle(send, budget, max_failures, retry_seconds), RESPONSES_SCHEMA, outputMode="Append", timeMode="ProcessingTime" if timed else "None"
+            SourceCycle(SharedSend(requests.sparkSession, send), budget, max_failures, retry_seconds), RESPONSES_SCHEMA, outputMode="Append", timeMode="ProcessingTime" if timed else "None"
         )
         writer = answers.writeStream.format("parquet").option("path", answers_dir).option("checkpointLocation", checkpoint)
         return (writer.trigger(processingTime="0 seconds") if timed else writer.trigger(availableNow=True)).start()
