@@ -54,11 +54,12 @@ def apply_staged(replica: DataFrame, current: DataFrame, entries: DataFrame, spe
     Per key the entry with the largest id decides: ``D`` removes the row, ``I``
     or ``U`` sets it to the current source row, or leaves the replica as it was
     when the source row is gone -- that entry is acknowledged without applying
-    it (``acks.applied`` false). Keys without entries keep their row.
+    it (``acks.applied`` false). Keys without entries keep their row. Copies of an
+    entry have its id, so they don't change which one decides.
     """
     keys = ["source_id", *spec.key_columns]
     k1, k2 = spec.key_columns[0], (spec.key_columns[1] if spec.composite else None)
-    mine = entries_of(entries.filter(F.col("table_name") == spec.journal_name))
+    mine = entries.filter(F.col("table_name") == spec.journal_name)
     named = mine.select(
         "source_id",
         F.col("key1_val").alias(k1),
@@ -71,9 +72,12 @@ def apply_staged(replica: DataFrame, current: DataFrame, entries: DataFrame, spe
     decided = last.join(present, keys, "left")
     sets = F.col("_op").isin("I", "U") & F.col("_now").isNotNull()
     removes = F.col("_op") == "D"
-    replaced = decided.filter(sets | removes).select(*keys)
+    # Semi-joins let Spark see how few rows a small batch of entries can touch; it then
+    # leaves the tables where they are.
+    wanted = last.filter(F.col("_op").isin("I", "U")).select(*keys)
+    replaced = wanted.join(current.select(*keys), keys, "left_semi").unionByName(last.filter(removes).select(*keys))
     kept = replica.join(replaced, keys, "left_anti")
-    fresh = current.join(decided.filter(sets).select(*keys), keys, "left_semi")
+    fresh = current.join(wanted, keys, "left_semi")
     acks = decided.select(
         "source_id", F.col("_id").alias("id"), "_op",
         (removes | sets).alias("applied"),
